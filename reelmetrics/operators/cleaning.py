@@ -222,20 +222,31 @@ def clean_table(annotated: DataFrame, feed: str, ingested_at: _dt.datetime | Non
     return _audit(kept.select(*CLEAN_COLUMNS[feed]), feed, ingested_at or _now())
 
 
-def annotate_all(feeds: Feeds) -> Annotated:
-    """Annotate the six feeds; events and subscriptions check the cleaned users and titles."""
-    users = annotate_users(feeds.users)
-    content = annotate_content(feeds.content)
+def annotate_all(feeds: Feeds, materialize=None) -> Annotated:
+    """Annotate the six feeds; events and subscriptions check the cleaned users and titles.
+
+    ``materialize`` (for instance a checkpoint) is applied to each annotated
+    feed, so jobs that write several projections of a feed compute it once.
+    """
+    keep = materialize or (lambda df: df)
+    users, content = annotate_users(feeds.users), annotate_content(feeds.content)
+    if materialize is not None:
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            users, content = pool.map(materialize, [users, content])
     clean_users = users.filter(F.col("reason").isNull())
     clean_content = content.filter(F.col("reason").isNull())
-    return Annotated({
-        "users_raw": users,
-        "content_raw": content,
+    events = {
         "views_raw": annotate_views(feeds.views, clean_users, clean_content),
         "ads_raw": annotate_ads(feeds.ads, clean_users, clean_content),
         "subscriptions_raw": annotate_subscriptions(feeds.subscriptions, clean_users),
         "support_raw": annotate_support(feeds.support, clean_users),
-    })
+    }
+    if materialize is not None:
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=len(events)) as pool:
+            events = dict(zip(events, pool.map(keep, events.values())))
+    return Annotated({"users_raw": users, "content_raw": content, **events})
 
 
 def rejected_lines(annotated: Annotated) -> DataFrame:

@@ -23,12 +23,15 @@ AS_OF = _dt.datetime(2026, 4, 1, 0, 0, 0)
 
 class Pipeline:
     def __init__(self, spark: SparkSession, feeds_dir: str, as_of: _dt.datetime = AS_OF,
-                 ingested_at: _dt.datetime | None = None):
+                 ingested_at: _dt.datetime | None = None, materialize: bool = False):
+        """``materialize`` checkpoints each annotated feed and warehouse table once,
+        for runs that write or read many of them."""
         ensure_utc(spark)
         self.spark = spark
         self.feeds_dir = feeds_dir
         self.as_of = as_of
         self._shared: dict[str, DataFrame] = {}
+        self.materialize = materialize
         self.ingested_at = ingested_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 
     def shared(self, name: str, build) -> DataFrame:
@@ -57,7 +60,7 @@ class Pipeline:
     # -- silver ------------------------------------------------------------
     @cached_property
     def annotated(self) -> cleaning.Annotated:
-        return cleaning.annotate_all(self.feeds)
+        return cleaning.annotate_all(self.feeds, cut if self.materialize else None)
 
     @cached_property
     def clean(self) -> dict[str, DataFrame]:
@@ -67,7 +70,11 @@ class Pipeline:
     # -- warehouse and marts ----------------------------------------------
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse.build(self.clean, self.ingested_at)
+        wh = Warehouse.build(self.clean, self.ingested_at)
+        if self.materialize:
+            from reelmetrics.plans.jobs import run_concurrently
+            wh = Warehouse(**run_concurrently({name: (lambda d=df: cut(d)) for name, df in wh.tables().items()}))
+        return wh
 
     @cached_property
     def marts(self) -> dict[str, DataFrame]:

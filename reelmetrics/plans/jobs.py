@@ -19,7 +19,7 @@ from reelmetrics.operators import alerts as alert_ops
 from reelmetrics.operators import churn, cleaning, marts, timeseries
 from reelmetrics.operators.warehouse import DIMENSIONS, FACTS, PARTITIONING, TABLE_KEYS, Warehouse, check_constraints
 from reelmetrics.plans.context import AS_OF
-from reelmetrics.session import ensure_utc
+from reelmetrics.session import cut, ensure_utc
 from reelmetrics.sources.feeds import FEED_COLUMNS, Feeds
 from reelmetrics.sources.store import TableStore
 
@@ -47,6 +47,18 @@ class GateFailure(RuntimeError):
     """Raised when the mart tests fail, which stops models and alerts."""
 
 
+def run_concurrently(tasks: dict[str, object], workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions as concurrent jobs of one session; return their results.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent writes overlap instead of queueing behind one another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _summary(spark: SparkSession, rows: list[tuple[str, int]], name_col: str, count_col: str) -> DataFrame:
     schema = T.StructType([T.StructField(name_col, T.StringType()), T.StructField(count_col, T.LongType())])
     return spark.createDataFrame(rows, schema)
@@ -57,11 +69,12 @@ def bronze_to_silver(spark: SparkSession, feeds: Feeds, store: TableStore,
     """Clean the six feeds, write six cleaned tables, the quarantine and the report; return the report."""
     ensure_utc(spark)
     at = ingested_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    annotated = cleaning.annotate_all(feeds)
-    for feed in FEED_COLUMNS:
-        store.replace(CLEAN_NAMES[feed], cleaning.clean_table(annotated.tables[feed], feed, at))
-    store.replace(QUARANTINE, cleaning.rejected_lines(annotated))
-    return store.replace(REPORT, cleaning.cleaning_report(annotated))
+    annotated = cleaning.annotate_all(feeds, cut)
+    writes = {CLEAN_NAMES[feed]: (lambda f=feed: store.replace(
+        CLEAN_NAMES[f], cleaning.clean_table(annotated.tables[f], f, at))) for feed in FEED_COLUMNS}
+    writes[QUARANTINE] = lambda: store.replace(QUARANTINE, cleaning.rejected_lines(annotated))
+    writes[REPORT] = lambda: store.replace(REPORT, cleaning.cleaning_report(annotated))
+    return run_concurrently(writes)[REPORT]
 
 
 def silver(store: TableStore) -> dict[str, DataFrame]:
@@ -76,27 +89,26 @@ def load_warehouse(spark: SparkSession, store: TableStore, loaded_at: _dt.dateti
     """
     ensure_utc(spark)
     at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    candidate = Warehouse.build(silver(store), at)
+    built = Warehouse.build(silver(store), at)
+    candidate = Warehouse(**{name: cut(df) for name, df in built.tables().items()})
     violations = check_constraints(candidate).where(F.col("violations") > 0)
     bad = violations.limit(20).collect()
     if bad:
         raise ConstraintViolation(f"warehouse constraints violated: {[r.asDict() for r in bad]}")
-    inserted = []
-    for name in DIMENSIONS + FACTS:
-        n = store.insert_ignore(name, getattr(candidate, name), [TABLE_KEYS[name]], PARTITIONING.get(name))
-        inserted.append((name, n))
-    return _summary(spark, inserted, "table_name", "rows_inserted")
+    counts = run_concurrently({
+        name: (lambda n=name: store.insert_ignore(n, getattr(candidate, n), [TABLE_KEYS[n]], PARTITIONING.get(n)))
+        for name in DIMENSIONS + FACTS})
+    return _summary(spark, [(name, counts[name]) for name in DIMENSIONS + FACTS], "table_name", "rows_inserted")
 
 
 def build_marts(spark: SparkSession, store: TableStore) -> DataFrame:
     """Rebuild the seven marts from the stored warehouse, replace each, then run the gate."""
     wh = Warehouse.read(store)
-    sizes = []
-    for name, df in marts.build_all(wh).items():
-        sizes.append((name, store.replace(name, df).count()))
+    built = marts.build_all(wh)
+    sizes = run_concurrently({name: (lambda n=name: store.replace(n, built[n]).count()) for name in built})
     stored = {name: store.read(name) for name in marts.MART_NAMES}
     store.replace(GATE, marts.quality_gate(stored))
-    return _summary(spark, sizes, "mart_name", "row_count")
+    return _summary(spark, [(name, sizes[name]) for name in marts.MART_NAMES], "mart_name", "row_count")
 
 
 def gate_passed(store: TableStore) -> bool:
@@ -112,10 +124,14 @@ def run_models(spark: SparkSession, store: TableStore, seed: int = 42) -> None:
     model.write().overwrite().save(store.path(MODEL_DIR))
     store.replace(CHURN_SCORES, churn.churn_scores(PipelineModel.load(store.path(MODEL_DIR)), features))
     watch = store.read("mart_watch_time")
-    store.replace(ANOMALY_TABLES["engagement_anomalies"], timeseries.engagement_anomalies(watch))
-    store.replace(ANOMALY_TABLES["ad_anomalies"], timeseries.ad_anomalies(store.read("mart_ad_performance")))
-    store.replace(ANOMALY_TABLES["content_surges"], timeseries.content_surges(wh.fact_view))
-    store.replace(FORECAST, timeseries.watch_time_forecast(watch))
+    run_concurrently({
+        "engagement": lambda: store.replace(ANOMALY_TABLES["engagement_anomalies"],
+                                            timeseries.engagement_anomalies(watch)),
+        "ads": lambda: store.replace(ANOMALY_TABLES["ad_anomalies"],
+                                     timeseries.ad_anomalies(store.read("mart_ad_performance"))),
+        "surges": lambda: store.replace(ANOMALY_TABLES["content_surges"], timeseries.content_surges(wh.fact_view)),
+        "forecast": lambda: store.replace(FORECAST, timeseries.watch_time_forecast(watch)),
+    })
 
 
 def rule_alerts(engagement: DataFrame, ads: DataFrame, retention_scores: DataFrame, surges: DataFrame,
@@ -204,5 +220,6 @@ def refresh_warehouse(spark: SparkSession, feeds: Feeds, store: TableStore, mode
     scores = retention_scores(store) if callable(retention_scores) else retention_scores
     task("alert_engine", lambda: alert_engine(spark, store, as_of, "refresh" if mode == "refresh" else "full",
                                               scores))
-    counts = [("alert_engine" if name == ALERTS else name, store.read(name).count()) for name in stored_table_names()]
+    sizes = run_concurrently({name: (lambda n=name: store.read(n).count()) for name in stored_table_names()})
+    counts = [("alert_engine" if name == ALERTS else name, sizes[name]) for name in stored_table_names()]
     return _summary(spark, counts, "table_name", "row_count")

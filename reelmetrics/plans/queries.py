@@ -142,7 +142,7 @@ def mart_quality_gate(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     ensure_utc(spark)
     store = _store(spark, "build_marts")
-    _load_lazy(Pipeline(spark, feeds_dir), store)
+    _load_lazy(Pipeline(spark, feeds_dir, materialize=True), store)
     return jobs.build_marts(spark, store)
 
 
@@ -434,13 +434,14 @@ def recent_runs(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def _load_lazy(p: Pipeline, store: TableStore) -> None:
     """Insert the warehouse built from the feeds into an empty store."""
     wh = p.warehouse
-    for name in DIMENSIONS + FACTS:
-        store.insert_ignore(name, getattr(wh, name), [TABLE_KEYS[name]], PARTITIONING.get(name))
+    jobs.run_concurrently({name: (lambda n=name: store.insert_ignore(n, getattr(wh, n), [TABLE_KEYS[n]],
+                                                                     PARTITIONING.get(n)))
+                           for name in DIMENSIONS + FACTS})
 
 
 def _streamed(spark: SparkSession, feeds_dir: str, purpose: str, callbacks=(), before=None):
     """Batch-load the warehouse, then run the stream loader over the messages once."""
-    p = Pipeline(spark, feeds_dir)
+    p = Pipeline(spark, feeds_dir, materialize=True)
     store = _store(spark, purpose)
     _load_lazy(p, store)
     if before is not None:
