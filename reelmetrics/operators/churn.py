@@ -123,7 +123,7 @@ def churn_pipeline(n_train: int, label: str = "churn") -> MLPipeline:
         VectorAssembler(inputCols=["_scaled", *hot], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol=label, weightCol="weight",
                            regParam=1.0 / max(n_train, 1), elasticNetParam=0.0, standardization=False,
-                           maxIter=1000, tol=1e-8),
+                           maxIter=1000, tol=1e-6),
     ])
 
 

@@ -8,6 +8,7 @@ tables, so each one starts from a short plan and can be rerun on its own.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -201,12 +202,13 @@ def refresh_warehouse(spark: SparkSession, feeds: Feeds, store: TableStore, mode
     run_id = f"{mode}__{as_of.isoformat()}"
 
     def task(name, fn):
+        start = time.perf_counter()
         try:
             out = fn()
         except Exception as exc:
             log_task(spark, store, dag_id, name, run_id, "failed", repr(exc))
             raise
-        log_task(spark, store, dag_id, name, run_id, "success", "ok")
+        log_task(spark, store, dag_id, name, run_id, "success", f"ok in {time.perf_counter() - start:.1f} s")
         return out
 
     task("clean_feeds", lambda: bronze_to_silver(spark, feeds, store))

@@ -101,5 +101,6 @@ def update_watch_mart(store: TableStore, added: DataFrame, batch_id: int) -> Non
     totals = current.join(touched_keys, on=["full_date", "genre", "device_name"], how="left_anti").unionByName(fresh)
     groups = touched_keys.select("genre", "device_name").distinct()
     recomputed = with_changes(totals.join(groups, on=["genre", "device_name"], how="left_semi"))
-    untouched = store.read(INCREMENTAL_WATCH).join(groups, on=["genre", "device_name"], how="left_anti")
-    store.replace(INCREMENTAL_WATCH, untouched.unionByName(recomputed.select(*untouched.columns)))
+    stored = store.read(INCREMENTAL_WATCH)
+    untouched = stored.join(groups, on=["genre", "device_name"], how="left_anti").select(*stored.columns)
+    store.replace(INCREMENTAL_WATCH, untouched.unionByName(recomputed.select(*stored.columns)))
