@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 # Cells that mean "no value" after stripping, exactly as the exports write them.
 BLANK_TOKENS = ["NA", "N/A", "n/a", "null", "NULL", "None", "NaN", "nan"]
 
-# Unicode-aware white space at either end (Java's (?U) makes \s Unicode white
-# space; the information separators 0x1c-0x1f count as white space too).
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Every Unicode white-space character: ASCII controls tab to carriage return,
+# the information separators 0x1c-0x1f, space, next line, no-break space,
+# ogham space, the en quad to hair space range, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -18,8 +22,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space of any kind (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:
