@@ -254,7 +254,7 @@ def check_constraints(wh: Warehouse) -> DataFrame:
     for table, col in UNIQUE_COLUMNS:
         c = F.col(col)
         per_table.setdefault(table, []).append(("not_null", col, F.count_if(c.isNull())))
-        per_table[table].append(("unique", col, F.count(c) - F.count_distinct(c)))
+        per_table[table].append(("unique", col, F.count(F.lit(1)) - F.count_distinct(c)))
     for table, col, width in MAX_LENGTHS:
         per_table.setdefault(table, []).append(("max_length", col, F.count_if(F.length(col) > width)))
     parts = []

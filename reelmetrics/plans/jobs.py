@@ -149,6 +149,12 @@ def model_retention_scores(store: TableStore) -> DataFrame:
                          "risk_tier")
 
 
+def stored_stand_in_scores(store: TableStore) -> DataFrame:
+    """Digit-based stand-in scores of the stored churn population, for checkable alert runs."""
+    features = churn.churn_features(Warehouse.read(store), store.read("mart_engagement_daily"))
+    return stand_in_retention_scores(features)
+
+
 def stand_in_retention_scores(features: DataFrame) -> DataFrame:
     return features.select("user_id", digit_score("user_id").alias("churn_probability")).withColumn(
         "risk_tier", risk_tier("churn_probability"))

@@ -108,7 +108,7 @@ def warehouse_constraints(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
     ensure_utc(spark)
     return jobs.refresh_warehouse(spark, Feeds.read(spark, feeds_dir), _store(spark, "refresh_warehouse"), "full",
-                                  AS_OF, retention_scores=jobs.model_retention_scores)
+                                  AS_OF, retention_scores=jobs.stored_stand_in_scores)
 
 
 # -- marts ------------------------------------------------------------------------
@@ -347,12 +347,12 @@ def top_content(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def subscriber_360(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    p = Pipeline(spark, feeds_dir)
+    p = Pipeline(spark, feeds_dir, materialize=True)
     return reports.subscriber_360(p.warehouse, p.mart("mart_engagement_daily"), _retention_scores(p))
 
 
 def subscriber_recent(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    p = Pipeline(spark, feeds_dir)
+    p = Pipeline(spark, feeds_dir, materialize=True)
     return reports.subscriber_recent(p.warehouse, p.mart("mart_engagement_daily"), _alerts(p))
 
 
@@ -366,7 +366,7 @@ def campaign_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    p = Pipeline(spark, feeds_dir)
+    p = Pipeline(spark, feeds_dir, materialize=True)
     return reports.dashboard_kpis(p.warehouse, p.mart("mart_completion_rate"), p.mart("mart_retention"),
                                   p.mart("mart_ad_performance"), _alerts(p))
 
@@ -394,7 +394,7 @@ def forecast_with_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def risk_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    p = Pipeline(spark, feeds_dir)
+    p = Pipeline(spark, feeds_dir, materialize=True)
     return reports.risk_summary(_retention_scores(p), _alerts(p), p.engagement_anomalies, p.ad_anomalies,
                                 p.content_surges)
 
@@ -415,7 +415,7 @@ def quality_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    p = Pipeline(spark, feeds_dir)
+    p = Pipeline(spark, feeds_dir, materialize=True)
     wh = p.warehouse
     tables = {name: getattr(wh, name) for name in
               ["dim_user", "dim_content", "dim_device", "dim_geography", "dim_campaign", "dim_date",

@@ -76,8 +76,10 @@ class TableStore:
                       partition_by: list[str] | None = None) -> int:
         """Append the rows of ``df`` whose ``keys`` are not stored; return how many."""
         if self.exists(name):
-            stored = self.read(name).select(*keys)
-            df = df.join(stored, on=keys, how="left_anti")
+            # Only stored keys that also occur in the new rows matter; the semi join lets a
+            # small batch be broadcast, so the stored table is scanned but never shuffled.
+            present = self.read(name).select(*keys).join(df.select(*keys).distinct(), on=keys, how="left_semi")
+            df = df.join(present.distinct(), on=keys, how="left_anti")
         counter = Observation(f"inserted_{name}_{time.time_ns()}")
         counted = df.observe(counter, F.count(F.lit(1)).alias("rows"))
         writer = counted.write.mode("append")

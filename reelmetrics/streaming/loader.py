@@ -54,7 +54,9 @@ def classify_batch(messages: DataFrame, dim_user: DataFrame, dim_content: DataFr
     valid = d.where(F.col("error").isNull())
     firsts = (valid.groupBy("topic", "event_id").agg(F.min("msg_offset").alias("msg_offset"))
               .select("msg_offset", F.lit(True).alias("_first")))
-    seen = loaded_ids.select("topic", "event_id").distinct().withColumn("_seen", F.lit(True))
+    batch_ids = d.select("topic", "event_id").where(F.col("event_id").isNotNull()).distinct()
+    seen = (loaded_ids.select("topic", "event_id").join(batch_ids, on=["topic", "event_id"], how="left_semi")
+            .distinct().withColumn("_seen", F.lit(True)))
     d = (d.join(firsts, on="msg_offset", how="left").join(seen, on=["topic", "event_id"], how="left"))
     outcome = (F.when(F.col("error").isNotNull(), F.col("error"))
                .when(F.coalesce(F.col("_seen"), F.lit(False)) | ~F.coalesce(F.col("_first"), F.lit(False)),
