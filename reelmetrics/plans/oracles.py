@@ -65,7 +65,49 @@ fact_view AS (
   WHERE v3.ts IS NOT NULL)
 """
 
+# Cleaning of ad opportunities, appended to the shared statement.
+_CLEAN_ADS = r"""
+, a0 AS (
+  SELECT *, regexp_replace(ad_event_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS s,
+         regexp_replace(timestamp, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS ts_s,
+         lower(regexp_replace(impression, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS imp_s,
+         lower(regexp_replace(click, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS clk_s,
+         regexp_replace(campaign_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS cmp_s
+  FROM ads_raw),
+a1 AS (
+  SELECT *, CASE WHEN s IS NULL OR s = '' OR s IN ('NA','N/A','n/a','null','NULL','None','NaN','nan')
+                 THEN NULL ELSE ad_event_id END AS k FROM a0),
+a2 AS (SELECT * FROM a1 QUALIFY row_number() OVER (PARTITION BY k ORDER BY line_no) = 1),
+a3 AS (
+  SELECT a2.*,
+         CASE WHEN regexp_full_match(ts_s, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(ts_s, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(ts_s, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                THEN try_strptime(ts_s, '%Y-%m-%dT%H:%M:%SZ') END AS ts,
+         CASE WHEN imp_s IN ('1', 'yes') THEN 1 WHEN imp_s IN ('0', 'no') THEN 0 END AS imp0,
+         CASE WHEN clk_s IN ('1', 'yes', 'clicked') THEN 1 WHEN clk_s IN ('0', 'no') THEN 0 END AS clk
+  FROM a2 WHERE k IS NOT NULL
+    AND user_id IN (SELECT user_id FROM clean_users) AND content_id IN (SELECT content_id FROM clean_content)),
+fact_ad AS (
+  SELECT CAST(ts AS DATE) AS full_date,
+         CASE WHEN cmp_s IS NULL OR cmp_s = '' OR cmp_s IN ('NA','N/A','n/a','null','NULL','None','NaN','nan')
+              THEN 'UNKNOWN' ELSE campaign_id END AS campaign_id,
+         CASE WHEN clk = 1 THEN 1 ELSE imp0 END AS impression, clk AS click
+  FROM a3 WHERE ts IS NOT NULL)
+"""
+
 ORACLES: dict[str, str] = {
+    "mart_ad_performance": _CLEAN_VIEWS + _CLEAN_ADS + r"""
+, daily AS (
+  SELECT full_date, campaign_id, count(*) AS n, sum(impression) AS imp, sum(click) AS clk
+  FROM fact_ad GROUP BY ALL)
+SELECT full_date, campaign_id, n AS ad_opportunities, imp AS impressions, clk AS clicks,
+       ((2 * imp * 10000 + n) // (2 * n)) / 10000.0 AS ad_fill_rate,
+       CASE WHEN imp > 0 THEN ((2 * clk * 10000 + imp) // (2 * imp)) / 10000.0 END AS ctr,
+       round(CAST(imp AS DECIMAL(20,0)) * 0.002, 2) AS estimated_revenue_usd,
+       2.00 AS assumed_cpm_usd
+FROM daily
+""",
     "mart_retention": _CLEAN_VIEWS + r"""
 , ud AS (SELECT DISTINCT user_id, full_date FROM fact_view),
 daily AS (
