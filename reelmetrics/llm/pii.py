@@ -276,13 +276,15 @@ def redact_text(text: str, field: SkipChainField) -> str:
 
 def redact_documents(docs: DataFrame, field: SkipChainField, text_column: str = "text", length_column: str | None = None) -> DataFrame:
     """The same rows and columns with personal data replaced; ``length_column``, if given, gets the new lengths. Null stays null."""
+    names = docs.columns
+
     def redact(rows):
         for row in rows:
-            values = dict(zip(docs.columns, row, strict=True))
+            values = dict(zip(names, row, strict=True))
             if values[text_column] is not None:
                 values[text_column] = redact_text(values[text_column], field)
                 if length_column:
                     values[length_column] = len(values[text_column])
             yield tuple(values.values())
 
-    return map_columns(docs, docs.columns, docs.schema, redact)
+    return map_columns(docs, names, docs.schema, redact)
