@@ -68,12 +68,18 @@ class BenchmarkIndex:
             tables.append(table)
         return tables
 
+    def _is_known(self, codes: np.ndarray) -> np.ndarray:
+        return self.known[np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)] == codes
+
     def find(self, codes: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """The items that some window holds: similarity, first word and number of shingles of the best window."""
-        maybe = self.filter[codes & np.uint64(len(self.filter) - 1)]
-        if not maybe.any():
+        maybe = np.flatnonzero(self.filter[codes & np.uint64(len(self.filter) - 1)])
+        places = maybe[self._is_known(codes[maybe])] if len(maybe) else maybe
+        if not len(places):
             return {}
-        known = np.concatenate(([0], np.cumsum(maybe & np.isin(codes, self.known))))
+        known = np.zeros(len(codes) + 1, np.int64)
+        known[places + 1] = 1
+        known = np.cumsum(known)
         votes, best = None, {}
         for size, (members, prints, tables) in self.sizes.items():
             span = min(size, len(codes))
@@ -88,9 +94,9 @@ class BenchmarkIndex:
             found = np.zeros((len(starts), len(members)), bool)
             for bits, table in zip(_BLOCKS, tables, strict=True):
                 found |= table[windows[:, bits] @ (1 << np.arange(len(bits)))]
-            for window, member in np.argwhere(found):
-                if np.count_nonzero(windows[window] != prints[member]) > RADIUS:
-                    continue
+            ones = windows.astype(np.int32), prints.astype(np.int32)
+            apart = ones[0].sum(axis=1)[:, None] + ones[1].sum(axis=1) - 2 * (ones[0] @ ones[1].T)
+            for window, member in np.argwhere(found & (apart <= RADIUS)):
                 item, start = int(members[member]), int(starts[window])
                 score = _similarity(codes[start:start + span], self.items[item][1])
                 if score >= self.least and score > best.get(item, (0.0,))[0]:

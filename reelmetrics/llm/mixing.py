@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmetrics.llm.rows import broadcast_if_small
 from reelmetrics.session import cut
 
 FAN_IN = 64  # documents, or what groups of them left over, that one step of the tree rounds together
@@ -102,12 +103,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     levels = math.ceil(math.log(sources.agg(F.max("rows")).first()[0] or 1, FAN_IN))
 
     rates = targets.select(F.col("source").alias("of"), F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate"))
-    wanted = sized.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
+    wanted = sized.join(broadcast_if_small(rates), F.col("source").eqNullSafe(F.col("of"))).select(
         "source", F.xxhash64(F.lit(seed), "id").alias("order"), "id", F.col("size").cast("double").alias("size"),
         F.floor("rate").alias("whole"), (F.col("size") * (F.col("rate") - F.floor("rate"))).alias("open"))
     even = wanted.where("open <= 0").select("source", "id", "size", F.col("whole").alias("copies"))
     copies = even.unionByName(pivotal_copies(wanted.where("open > 0"), max(1, levels), seed))
     size = F.col("size").cast("long")
-    return copies.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
+    return copies.join(broadcast_if_small(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("id").alias(id_column), size.alias("size"), F.col("source").alias(source_column), "source_size", "target",
         "copies", (size * F.col("copies")).alias("taken"))

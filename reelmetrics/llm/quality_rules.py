@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmetrics.llm.rows import broadcast_if_small
 from reelmetrics.session import cut
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -73,15 +74,15 @@ def measure(text: Column) -> Column:
         m["l"]["n_lines"].cast("long").alias("n_lines")))
 
 
-def _share(rule: str, m: str = "measures") -> Column:
+def _share(rule: str, m: Column) -> Column:
     part, whole = {"symbol_share": ("n_symbols", "word_chars"), "capital_share": ("n_capitals", "word_chars"),
                    "repeat_share": ("n_repeat_words", "n_words"), "same_line_share": ("n_dup_lines", "n_lines")}[rule]
-    return F.coalesce(F.try_divide(F.col(f"{m}.{part}"), F.col(f"{m}.{whole}")), F.lit(0.0))
+    return F.coalesce(F.try_divide(m[part], m[whole]), F.lit(0.0))
 
 
-def base_failed(m: str = "measures") -> Column:
+def base_failed(m: Column) -> Column:
     """Too few words, or over a fifth of them in repeated passages."""
-    return (F.col(f"{m}.n_words") < 10) | (100 * F.col(f"{m}.n_repeat_words") > 20 * F.col(f"{m}.n_words"))
+    return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
 
 
 def _log_factorial(n: Column) -> Column:
@@ -111,20 +112,21 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, id_column: str, risk:
     ``labels`` has the id and ``quality``; 1 marks good documents. Those of all strata are counted, none is sampled.
     """
     good = labels.where("quality = 1").select(F.col(id_column).alias("id")).distinct()
-    above = lambda rule: F.array(*(F.struct(F.lit(c).alias("cutoff"), F.count_if(_share(rule) > c).alias("k")) for c in CUTOFFS))
+    above = lambda rule: F.array(*(F.struct(F.lit(c).alias("cutoff"), F.count_if(_share(rule, F.col("measures")) > c).alias("k")) for c in CUTOFFS))
     counts = cut(measured.join(good, "id").groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *(above(r).alias(r) for r in RULES)))
     tried = max(1, counts.count()) * len(RULES) * len(CUTOFFS)
     proven = lambda one: binomial_tail(one["k"], F.col("n"), risk.share / len(RULES)) <= (1 - risk.confidence) / tried
     return cut(counts.select(F.col("stratum").alias("in_stratum"), *(F.array_min(F.filter(r, proven))["cutoff"].alias(r) for r in RULES)))
 
 
-def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Adds ``base_failed``, ``broken_rules`` and ``kept`` to rows with ``stratum`` and ``measures``."""
-    broken = F.filter(F.array(*(F.when(_share(r) > F.col(f"cutoffs.{r}"), F.lit(r)) for r in RULES)), lambda r: r.isNotNull())
+def broken_rules(m: Column) -> Column:
+    """The rules whose cutoffs, in the column ``cutoffs``, a document exceeds."""
+    return F.filter(F.array(*(F.when(_share(r, m) > F.col(f"cutoffs.{r}"), F.lit(r)) for r in RULES)), lambda r: r.isNotNull())
+
+
+def _with_cutoffs(docs: DataFrame, cutoffs: DataFrame) -> DataFrame:
     limits = cutoffs.select("in_stratum", F.struct(*RULES).alias("cutoffs"))
-    judged = measured.join(limits, F.col("stratum").eqNullSafe(F.col("in_stratum")), "left").withColumn("broken_rules", broken)
-    return judged.withColumn("base_failed", base_failed()).withColumn(
-        "kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)).drop("in_stratum", "cutoffs")
+    return docs.join(broadcast_if_small(limits), F.col("stratum").eqNullSafe(F.col("in_stratum")), "left")
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -135,15 +137,16 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_column: str = "do
     prove anything, only the base rules decide. Repeated rows come back repeated; other columns are not read.
     """
     measured = cut(docs.select(F.col(id_column).alias("id"), F.col(stratum_column).alias("stratum"), measure(F.col(text_column)).alias("measures")))
-    judged = judge(measured, learn_cutoffs(measured, labels, id_column, risk))
-    return judged.select(F.col("id").alias(id_column), "measures.*", "base_failed", "broken_rules", "kept")
+    m, judged = F.col("measures"), _with_cutoffs(measured, learn_cutoffs(measured, labels, id_column, risk))
+    return judged.select(F.col("id").alias(id_column), "measures.*", base_failed(m).alias("base_failed"), broken_rules(m).alias("broken_rules"),
+                         (~base_failed(m) & (F.size(broken_rules(m)) == 0)).alias("kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
               stratum_column: str = "lang", risk: Risk = Risk()) -> DataFrame:
     """The documents that the rules keep, with all their columns as they were."""
-    rows = docs.select(F.struct("*").alias("row"))
-    measured = rows.select("row", F.col(f"row.{id_column}").alias("id"), F.col(f"row.{stratum_column}").alias("stratum"),
-                           measure(F.col(f"row.{text_column}")).alias("measures"))
-    cutoffs = learn_cutoffs(measured.drop("row"), labels, id_column, risk)
-    return judge(measured, cutoffs).where("kept").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col(stratum_column).alias("stratum"))
+    text = F.col(f"row.{text_column}")
+    measured = rows.select(F.col(f"row.{id_column}").alias("id"), "stratum", measure(text).alias("measures"))
+    judged = _with_cutoffs(rows, learn_cutoffs(measured, labels, id_column, risk))
+    return judged.where(_let(measure(text), lambda m: ~base_failed(m) & (F.size(broken_rules(m)) == 0))).select("row.*")

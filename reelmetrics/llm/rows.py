@@ -54,6 +54,11 @@ def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
     return df if share >= 1 else df.where(F.pmod(F.xxhash64(F.lit(17), key), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def broadcast_if_small(stored: DataFrame, most: int = 10_000) -> DataFrame:
+    """Marks a stored table for broadcasting if it has at most ``most`` rows; a larger one is joined by shuffling."""
+    return F.broadcast(stored) if stored.limit(most + 1).count() <= most else stored
+
+
 class WordHashes(dict):
     """64-bit hashes of words that all processes agree on; remembers a bounded number of them."""
 
