@@ -72,7 +72,10 @@ class BenchmarkIndex:
         return self.known[np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)] == codes
 
     def find(self, codes: np.ndarray) -> dict[int, tuple[float, int, int]]:
-        """The items that some window holds: similarity, first word and number of shingles of the best window."""
+        """The items that some window holds: similarity, first word and number of shingles.
+
+        An item's windows are compared from the closest fingerprint on, up to the first that is similar enough.
+        """
         maybe = np.flatnonzero(self.filter[codes & np.uint64(len(self.filter) - 1)])
         places = maybe[self._is_known(codes[maybe])] if len(maybe) else maybe
         if not len(places):
@@ -80,7 +83,7 @@ class BenchmarkIndex:
         known = np.zeros(len(codes) + 1, np.int64)
         known[places + 1] = 1
         known = np.cumsum(known)
-        votes, best = None, {}
+        votes, near, best = None, [], {}
         for size, (members, prints, tables) in self.sizes.items():
             span = min(size, len(codes))
             # Two texts of these sizes can't reach the similarity with fewer shingles in common.
@@ -96,10 +99,11 @@ class BenchmarkIndex:
                 found |= table[windows[:, bits] @ (1 << np.arange(len(bits)))]
             ones = windows.astype(np.int32), prints.astype(np.int32)
             apart = ones[0].sum(axis=1)[:, None] + ones[1].sum(axis=1) - 2 * (ones[0] @ ones[1].T)
-            for window, member in np.argwhere(found & (apart <= RADIUS)):
-                item, start = int(members[member]), int(starts[window])
+            near += [(int(apart[w, m]), int(members[m]), int(starts[w]), span) for w, m in np.argwhere(found & (apart <= RADIUS))]
+        for _, item, start, span in sorted(near):
+            if item not in best:
                 score = _similarity(codes[start:start + span], self.items[item][1])
-                if score >= self.least and score > best.get(item, (0.0,))[0]:
+                if score >= self.least:
                     best[item] = score, start, span
         return best
 
