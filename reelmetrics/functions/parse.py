@@ -18,10 +18,12 @@ ISO_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
                     r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?$")
 
 
-def parse_number(c: Column | str, precision: int = 38, scale: int = 10) -> Column:
-    """The exact decimal value of a Number cell, else null."""
+def parse_number(c: Column | str) -> Column:
+    """The decimal value of a Number cell to 18 places, else null; a number too large for that is +/- 10^19."""
     s = strip(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(f"decimal({precision},{scale})"))
+    huge = F.lit("10000000000000000000").cast("decimal(38,18)")
+    value = F.coalesce(s.try_cast("decimal(38,18)"), F.when(s.startswith("-"), -huge).otherwise(huge))
+    return F.when(s.rlike(NUMBER_PATTERN), value)
 
 
 def parse_time(c: Column | str) -> Column:
@@ -62,6 +64,6 @@ def parse_flag(c: Column | str, true_tokens: list[str], false_tokens: list[str])
 
 
 def flag_from_double(c: Column | str) -> Column:
-    """An event flag sent as a JSON number: 1.0 is 1, 0.0 is 0, NaN or null is null."""
+    """An event flag sent as a JSON number: 1.0 is 1, 0.0 is 0, anything else is null."""
     d = c if isinstance(c, Column) else F.col(c)
-    return F.when(~F.isnan(d) & (d == F.floor(d)), d.cast("int"))
+    return F.when(d == 1.0, F.lit(1)).when(d == 0.0, F.lit(0))

@@ -37,7 +37,7 @@ def digit_score(user_id: Column | str) -> Column:
     N is the integer formed by all digits of the id, 0 when it has none.  Used
     where reports and alert rules must be checked against a known score.
     """
-    digits = F.regexp_replace(_c(user_id), "[^0-9]", "")
-    n = (F.when(digits == "", F.lit(0).cast("decimal(38,0)"))
-         .when(F.length(digits) <= 36, digits.try_cast("decimal(38,0)")))
-    return (F.pmod(n * F.lit(37), F.lit(101)).cast("int").cast("decimal(5,0)") / F.lit(100)).cast("double")
+    digits = F.regexp_extract_all(_c(user_id), F.lit("[0-9]"), F.lit(0))
+    # The remainder is carried from digit to digit, so an id may have any number of them.
+    n = F.aggregate(digits, F.lit(0), lambda rest, digit: (rest * 10 + digit.cast("int")) % 101)
+    return ((n * 37 % 101).cast("decimal(5,0)") / F.lit(100)).cast("double")

@@ -288,3 +288,24 @@ def risk_summary(scores: DataFrame, alerts: DataFrame, engagement_anomalies: Dat
         crit.cast("long").alias("open_critical"), warn.cast("long").alias("open_warning"),
         level.alias("overall_risk_level"),
         F.coalesce(top, F.array().cast("array<string>")).alias("top_churn_users"))
+
+
+def cohort_retention(fact_view: DataFrame) -> DataFrame:
+    """Of the viewers whose first view fell in a week (from Monday), how many watched in each week since."""
+    weeks = fact_view.select("user_id", F.to_date(F.date_trunc("week", "event_timestamp")).alias("week")).distinct()
+    # A user has one row a week, so these groups stay small.
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    active = cohorts.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    started = active.where("week = cohort_week").select("cohort_week", F.col("active_users").alias("cohort_users"))
+    return active.join(started, "cohort_week").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"), "cohort_users", "active_users",
+        ratio_half_up("active_users", "cohort_users", 4).alias("retention_rate"))
+
+
+def ad_frequency(fact_ad: DataFrame) -> DataFrame:
+    """Click-through rate of each campaign's first, second, ... impression on a user."""
+    seen = Window.partitionBy("campaign_id", "user_id").orderBy("event_timestamp", "ad_event_id")
+    shown = fact_ad.where("impression = 1").select("campaign_id", "click", F.row_number().over(seen).alias("exposure"))
+    counts = shown.groupBy("campaign_id", "exposure").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.col("click") == 1).cast("long").alias("clicks"))
+    return counts.select("campaign_id", "exposure", "users", "clicks", ratio_half_up("clicks", "users", 4).alias("ctr"))

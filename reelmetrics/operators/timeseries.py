@@ -60,7 +60,7 @@ def engagement_anomalies(mart_watch_time: DataFrame) -> DataFrame:
         F.col("full_date").alias("detected_date"), F.lit("total_watch_seconds").alias("metric"),
         F.col("value").alias("actual_value"),
         mean_half_up("_prev_sum", F.lit(LOOKBACK), 2, 2, 20).alias("expected_value"),
-        F.round(F.col("z"), 4).cast("decimal(8,4)").alias("z_score"), "severity")
+        F.round(F.col("z"), 4).cast("decimal(38,4)").alias("z_score"), "severity")
 
 
 AD_METRICS = ["ctr", "ad_fill_rate"]
@@ -77,7 +77,7 @@ def ad_anomalies(mart_ad_performance: DataFrame) -> DataFrame:
         F.col("full_date").alias("detected_date"), "campaign_id", "metric",
         F.col("value").cast("decimal(8,4)").alias("actual_value"),
         mean_half_up("_prev_sum", F.lit(LOOKBACK), 4, 4, 8).alias("expected_value"),
-        F.round(F.col("z"), 4).cast("decimal(8,4)").alias("z_score"), "severity")
+        F.round(F.col("z"), 4).cast("decimal(38,4)").alias("z_score"), "severity")
 
 
 def content_surges(fact_view: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def content_surges(fact_view: DataFrame) -> DataFrame:
     return flagged.select(
         F.col("full_date").alias("detected_date"), "content_id", "view_count",
         mean_half_up("_prev_sum", F.lit(LOOKBACK), 0, 2, 10).alias("expected_views"),
-        F.round(F.col("z"), 4).cast("decimal(8,4)").alias("z_score"), F.lit("surge").alias("trend_type"))
+        F.round(F.col("z"), 4).cast("decimal(38,4)").alias("z_score"), F.lit("surge").alias("trend_type"))
 
 
 def linear_trend(series: DataFrame, date: str = "full_date", value: str = "value") -> DataFrame:
@@ -111,6 +111,33 @@ def linear_trend(series: DataFrame, date: str = "full_date", value: str = "value
     return fit.select("first_date", "last_date", "n", "intercept", "slope", resid_sd.alias("resid_sd"))
 
 
+def linear_trends(series: DataFrame, keys: list[str], date: str = "full_date", value: str = "value") -> DataFrame:
+    """For each key a straight line through its values by days since its own first date.
+
+    Columns: keys, first_date, last_date, active_days, intercept, slope_per_day and residual_sd (population deviation).
+    """
+    first = series.groupBy(*keys).agg(F.min(date).alias("first_date"))
+    xy = series.join(first, keys).select(*keys, "first_date", F.col(date).alias("_d"), F.col(value).cast("double").alias("y"),
+                                         F.datediff(F.col(date), F.col("first_date")).cast("double").alias("x"))
+    flat = (F.min("y") == F.max("y")) | (F.count("x") < 2)
+    slope = F.when(flat, F.lit(0.0)).otherwise(F.covar_pop("x", "y") / F.nullif(F.var_pop("x"), F.lit(0.0)))
+    fit = (xy.groupBy(*keys).agg(F.max("_d").alias("last_date"), F.count("x").alias("active_days"), slope.alias("slope_per_day"),
+                                 F.avg("x").alias("_mx"), F.avg("y").alias("_my"))
+           .withColumn("intercept", F.col("_my") - F.col("slope_per_day") * F.col("_mx")))
+    miss = F.col("y") - F.col("intercept") - F.col("slope_per_day") * F.col("x")
+    spread = xy.join(fit, keys).groupBy(*keys).agg(F.sqrt(F.avg(miss * miss)).alias("_sd"))
+    return fit.join(first, keys).join(spread, keys).select(
+        *keys, "first_date", "last_date", "active_days", "intercept", "slope_per_day",
+        F.when(F.col("active_days") <= 2, F.lit(0.0)).otherwise(F.col("_sd")).alias("residual_sd"))
+
+
+def title_trends(fact_view: DataFrame) -> DataFrame:
+    """The trend of each title's daily watch time, over the dates on which it was watched."""
+    known = fact_view.where(F.col("watch_seconds").isNotNull())
+    daily = known.groupBy("content_id", F.to_date("event_timestamp").alias("full_date")).agg(F.sum("watch_seconds").alias("value"))
+    return linear_trends(daily, ["content_id"])
+
+
 def watch_time_forecast(mart_watch_time: DataFrame, horizon: int = 7) -> DataFrame:
     """Daily watch time for the ``horizon`` days after the last date, with a one-deviation band."""
     fit = linear_trend(daily_watch_totals(mart_watch_time)).where(F.col("n") > 0)

@@ -82,8 +82,8 @@ def silver(store: TableStore) -> dict[str, DataFrame]:
     return {feed: store.read(CLEAN_NAMES[feed]) for feed in FEED_COLUMNS}
 
 
-def load_warehouse(spark: SparkSession, store: TableStore, loaded_at: _dt.datetime | None = None) -> DataFrame:
-    """Build dimensions and facts from the cleaned tables and append unseen keys.
+def load_warehouse(spark: SparkSession, store: TableStore, loaded_at: _dt.datetime | None = None, reset: bool = False) -> DataFrame:
+    """Build dimensions and facts from the cleaned tables and append unseen keys; ``reset`` replaces what is stored.
 
     The constraints are checked on the candidate tables first; any violation
     stops the load before anything is written.
@@ -96,8 +96,13 @@ def load_warehouse(spark: SparkSession, store: TableStore, loaded_at: _dt.dateti
     bad = violations.limit(20).collect()
     if bad:
         raise ConstraintViolation(f"warehouse constraints violated: {[r.asDict() for r in bad]}")
+    def write(name: str) -> int:
+        if reset:
+            return store.replace(name, getattr(candidate, name), PARTITIONING.get(name)).count()
+        return store.insert_ignore(name, getattr(candidate, name), [TABLE_KEYS[name]], PARTITIONING.get(name))
+
     counts = run_concurrently({
-        name: (lambda n=name: store.insert_ignore(n, getattr(candidate, n), [TABLE_KEYS[n]], PARTITIONING.get(n)))
+        name: (lambda n=name: write(n))
         for name in DIMENSIONS + FACTS})
     return _summary(spark, [(name, counts[name]) for name in DIMENSIONS + FACTS], "table_name", "rows_inserted")
 
@@ -194,17 +199,15 @@ def stored_table_names() -> list[str]:
 def refresh_warehouse(spark: SparkSession, feeds: Feeds, store: TableStore, mode: str = "full",
                       as_of: _dt.datetime = AS_OF, dag_id: str = "daily_refresh",
                       retention_scores=None) -> DataFrame:
-    """Clean, load, marts, gate, models and alerts; 'full' starts from an empty store.
+    """Clean, load, marts, gate, models and alerts; 'full' resets all stored tables.
 
-    A 'full' run requires a store that holds no tables yet (the caller gives a
-    fresh folder: nothing is deleted); 'refresh' keeps stored tables, so a rerun
+    A 'full' run writes a new version of each table, and nothing of the old ones
+    is read again; 'refresh' keeps stored tables, so a rerun
     on the same feeds inserts nothing and keeps acknowledgements.  Each task's
     outcome is appended to the run log; a failed gate stops models and alerts.
     """
     if mode not in ("full", "refresh"):
         raise ValueError(f"unknown mode {mode!r}")
-    if mode == "full" and any(store.exists(t) for t in stored_table_names()):
-        raise ValueError("full mode needs an empty store; give a new store folder")
     run_id = f"{mode}__{as_of.isoformat()}"
 
     def task(name, fn):
@@ -218,7 +221,7 @@ def refresh_warehouse(spark: SparkSession, feeds: Feeds, store: TableStore, mode
         return out
 
     task("clean_feeds", lambda: bronze_to_silver(spark, feeds, store))
-    task("load_warehouse", lambda: load_warehouse(spark, store))
+    task("load_warehouse", lambda: load_warehouse(spark, store, reset=mode == "full"))
     task("build_marts", lambda: build_marts(spark, store))
     if not gate_passed(store):
         log_task(spark, store, dag_id, "mart_quality_gate", run_id, "failed", "mart tests failed")

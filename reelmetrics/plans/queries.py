@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import alerts as alert_ops
-from reelmetrics.operators import approx, churn, cleaning, marts, quality, reports, sessions
+from reelmetrics.operators import approx, churn, cleaning, marts, quality, reports, sessions, timeseries
 from reelmetrics.operators.warehouse import DIMENSIONS, FACTS, PARTITIONING, TABLE_KEYS, check_constraints
 from reelmetrics.plans import jobs
 from reelmetrics.plans.context import AS_OF, Pipeline
@@ -176,6 +176,27 @@ def content_surges(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return Pipeline(spark, feeds_dir).content_surges
 
 
+def title_trends(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.title_trends(Pipeline(spark, feeds_dir).warehouse.fact_view)
+
+
+def cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return reports.cohort_retention(Pipeline(spark, feeds_dir).warehouse.fact_view)
+
+
+def ad_frequency(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return reports.ad_frequency(Pipeline(spark, feeds_dir).warehouse.fact_ad)
+
+
+def warehouse_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the warehouse and open it to SQL; one row for each view with its row count."""
+    store = _store(spark, "warehouse_views")
+    jobs.bronze_to_silver(spark, Feeds.read(spark, feeds_dir), store)
+    jobs.load_warehouse(spark, store)
+    names = store.register_views([*DIMENSIONS, "fact_view", "fact_ad", "fact_subscription"], "stg_")
+    return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in names))
+
+
 def watch_time_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return Pipeline(spark, feeds_dir).forecast
 
@@ -317,9 +338,11 @@ def list_alerts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return alert_ops.list_alerts(current, status="open")
 
 
-def record_deliveries(alerts: DataFrame, results: DataFrame) -> DataFrame:
-    """Alerts with delivery results applied (see ``alerts.record_deliveries``)."""
-    return alert_ops.public_alerts(alert_ops.record_deliveries(alerts, results))
+def record_deliveries(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The alerts of one run with the reported outcomes of their notifications applied."""
+    _, _, stored = _engine(spark, feeds_dir, "record_deliveries")
+    results = spark.read.parquet(f"{feeds_dir}/delivery_results.parquet")
+    return alert_ops.public_alerts(alert_ops.record_deliveries(stored, results))
 
 
 # -- reports ---------------------------------------------------------------------

@@ -53,15 +53,23 @@ class TableStore:
         return bool(self._versions(name)) or self._appended(name)
 
     # -- reads -------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
+    def _current(self, name: str) -> str:
+        """The folder that holds the table: its newest version, if it was ever replaced."""
         versions = self._versions(name)
-        if versions:
-            return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}")
-        return self.spark.read.parquet(self.path(name))
+        return f"{self.path(name)}/{versions[-1]}" if versions else self.path(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._current(name))
 
     def read_or(self, name: str, empty: DataFrame) -> DataFrame:
         return self.read(name) if self.exists(name) else empty
 
+    def register_views(self, names: list[str], prefix: str) -> list[str]:
+        """Make stored tables readable in SQL under their names with ``prefix``; earlier views of these names are replaced."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{name}" for name in names]
+
     # -- writes ------------------------------------------------------------
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` whole as the new current version of ``name``."""
@@ -74,7 +82,8 @@ class TableStore:
 
     def insert_ignore(self, name: str, df: DataFrame, keys: list[str],
                       partition_by: list[str] | None = None) -> int:
-        """Append the rows of ``df`` whose ``keys`` are not stored; return how many."""
+        """Append the rows of ``df`` whose ``keys`` are not stored, one row for each key; return how many."""
+        df = df.dropDuplicates(keys)
         if self.exists(name):
             # Only stored keys that also occur in the new rows matter; the semi join lets a
             # small batch be broadcast, so the stored table is scanned but never shuffled.
@@ -85,5 +94,5 @@ class TableStore:
         writer = counted.write.mode("append")
         if partition_by:
             writer = counted.sortWithinPartitions(*partition_by).write.mode("append").partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self._current(name))
         return int(counter.get.get("rows", 0))

@@ -23,6 +23,8 @@ from reelmetrics.streaming.decode import decode_messages
 
 STREAM_SOURCE = "kafka_stream"
 TOPICS = {"views": ("view", "fact_view", "event_id"), "ads": ("ad", "fact_ad", "ad_event_id")}
+# Offsets restart in every topic and partition.
+MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
 VIEW_FACT_COLUMNS = ["event_id", "user_id", "content_id", "device_name", "region", "date_key", "event_timestamp",
                      "event_type", "watch_seconds", "source_file"]
 AD_FACT_COLUMNS = ["ad_event_id", "user_id", "content_id", "campaign_id", "region", "date_key", "event_timestamp",
@@ -40,7 +42,7 @@ def classify_batch(messages: DataFrame, dim_user: DataFrame, dim_content: DataFr
 
     ``loaded_ids`` holds ``(topic, event_id)`` already in the facts (batch loads
     and earlier stream batches).  Within the batch the lowest offset per id
-    wins; a ``min`` aggregate finds it, so a hot id never gathers in one task.
+    wins (between partitions, the lowest partition); a ``min`` aggregate finds it, so a hot id never gathers in one task.
     """
     d = decode_messages(messages)
     d = _known(d, "user_id", dim_user.select("user_id"), "_user_ok")
@@ -52,12 +54,12 @@ def classify_batch(messages: DataFrame, dim_user: DataFrame, dim_content: DataFr
              .when(F.col("event_time").isNull(), "bad_timestamp").when(unknown, "unknown_reference"))
     d = d.withColumn("error", error)
     valid = d.where(F.col("error").isNull())
-    firsts = (valid.groupBy("topic", "event_id").agg(F.min("msg_offset").alias("msg_offset"))
-              .select("msg_offset", F.lit(True).alias("_first")))
+    firsts = (valid.groupBy("topic", "event_id").agg(F.min(F.struct("msg_offset", "msg_partition")).alias("_m"))
+              .select("topic", "_m.*", F.lit(True).alias("_first")))
     batch_ids = d.select("topic", "event_id").where(F.col("event_id").isNotNull()).distinct()
     seen = (loaded_ids.select("topic", "event_id").join(batch_ids, on=["topic", "event_id"], how="left_semi")
             .distinct().withColumn("_seen", F.lit(True)))
-    d = (d.join(firsts, on="msg_offset", how="left").join(seen, on=["topic", "event_id"], how="left"))
+    d = (d.join(firsts, on=MESSAGE_KEY, how="left").join(seen, on=["topic", "event_id"], how="left"))
     outcome = (F.when(F.col("error").isNotNull(), F.col("error"))
                .when(F.coalesce(F.col("_seen"), F.lit(False)) | ~F.coalesce(F.col("_first"), F.lit(False)),
                      "duplicate")
@@ -96,7 +98,7 @@ def ad_facts(classified: DataFrame, dim_user: DataFrame, batch_id: int | None =
 def dead_letters(classified: DataFrame, batch_id: int | None = None) -> DataFrame:
     """Messages that cannot be loaded, with the raw payload as received and the reason."""
     return classified.where(F.col("error").isNotNull()).select(
-        "msg_offset", "topic", "payload", "error", F.current_timestamp().alias("failed_at"),
+        *MESSAGE_KEY, "payload", "error", F.current_timestamp().alias("failed_at"),
         F.lit(batch_id).cast("long").alias("stream_batch_id"))
 
 
@@ -145,10 +147,9 @@ class StreamLoader:
             st.insert_ignore("dim_date", dates, ["date_key"])
             st.insert_ignore("fact_view", views, ["event_id"], partition_by=["date_key"])
             st.insert_ignore("fact_ad", ads, ["ad_event_id"], partition_by=["date_key"])
-            st.insert_ignore("dead_letters", dead_letters(classified, batch_id), ["msg_offset"])
+            st.insert_ignore("dead_letters", dead_letters(classified, batch_id), MESSAGE_KEY)
             st.insert_ignore("stream_outcomes", classified.select(
-                "msg_offset", "topic", "outcome", F.lit(batch_id).cast("long").alias("stream_batch_id")),
-                ["msg_offset"])
+                *MESSAGE_KEY, "outcome", F.lit(batch_id).cast("long").alias("stream_batch_id")), MESSAGE_KEY)
             added = st.read("fact_view").where(F.col("stream_batch_id") == batch_id)
             for callback in self.on_batch:
                 callback(st, added, batch_id)
@@ -189,8 +190,9 @@ def run_stream(spark: SparkSession, stream: DataFrame, loader: StreamLoader, che
               .option("checkpointLocation", checkpoint).queryName(f"stream_loader_{abs(hash(checkpoint))}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
-    if available_now:
-        query.awaitTermination(timeout_s)
+    if available_now and not query.awaitTermination(timeout_s) and timeout_s is not None:
+        query.stop()
+        raise TimeoutError(f"the stream was not loaded within {timeout_s} s; a rerun goes on from its checkpoint")
     return query
 
 
