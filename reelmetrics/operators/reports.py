@@ -30,7 +30,7 @@ def audience_live(fact_view: DataFrame, as_of: _dt.datetime, minutes: int = 60)
     latest = fact_view.agg(F.max("event_timestamp")).scalar()
     now_bound = _ts(as_of) - F.expr(f"INTERVAL {minutes} MINUTES")
     latest_bound = latest - F.expr(f"INTERVAL {minutes} MINUTES")
-    counts = fact_view.agg(
+    counts = fact_view.where(ts >= F.least(now_bound, latest_bound)).agg(
         F.count_distinct(F.when(ts >= now_bound, F.col("user_id"))).alias("users_now"),
         F.count_if(ts >= now_bound).cast("long").alias("events_now"),
         F.count_distinct(F.when(ts >= latest_bound, F.col("user_id"))).alias("users_before_latest"),

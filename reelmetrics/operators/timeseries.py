@@ -138,6 +138,32 @@ def title_trends(fact_view: DataFrame) -> DataFrame:
     return linear_trends(daily, ["content_id"])
 
 
+def forecast_backtest(mart_watch_time: DataFrame, horizon: int = 7) -> DataFrame:
+    """The forecast remade from each past day, beside what came: one row per day of origin and later observed day.
+
+    Running moments over the days give each origin its own line, from the days up to it alone.
+    """
+    totals = daily_watch_totals(mart_watch_time)
+    past = Window.orderBy("full_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.datediff(F.col("full_date"), F.min("full_date").over(past)).cast("double")
+    days = totals.select("full_date", x.alias("x"), F.col("value").cast("double").alias("y"))
+    slope = F.when(F.var_pop("x").over(past) > 0, F.covar_pop("x", "y").over(past) / F.var_pop("x").over(past)).otherwise(0.0)
+    missed = F.var_pop("y").over(past) - F.col("slope") * F.covar_pop("x", "y").over(past)
+    fits = days.withColumn("slope", slope).select(
+        F.col("full_date").alias("origin_date"), "x", "slope",
+        (F.avg("y").over(past) - F.col("slope") * F.avg("x").over(past)).alias("intercept"),
+        F.when(F.count("x").over(past) > 2, F.sqrt(F.greatest(missed, F.lit(0.0)))).otherwise(0.0).alias("spread"))
+    ahead = fits.withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+        "origin_date", F.date_add("origin_date", F.col("horizon_days")).alias("forecast_date"), "horizon_days", "spread",
+        (F.col("intercept") + F.col("slope") * (F.col("x") + F.col("horizon_days"))).alias("predicted_watch_seconds"))
+    came = totals.select(F.col("full_date").alias("forecast_date"), F.col("value").alias("actual_watch_seconds"))
+    predicted = F.col("predicted_watch_seconds")
+    return ahead.join(came, "forecast_date").select(
+        "origin_date", "forecast_date", "horizon_days", "predicted_watch_seconds",
+        (predicted - F.col("spread")).alias("lower_bound"), (predicted + F.col("spread")).alias("upper_bound"),
+        "actual_watch_seconds", F.abs(F.col("actual_watch_seconds").cast("double") - predicted).alias("abs_error"))
+
+
 def watch_time_forecast(mart_watch_time: DataFrame, horizon: int = 7) -> DataFrame:
     """Daily watch time for the ``horizon`` days after the last date, with a one-deviation band."""
     fit = linear_trend(daily_watch_totals(mart_watch_time)).where(F.col("n") > 0)

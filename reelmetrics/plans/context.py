@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.operators import cleaning, marts, timeseries
 from reelmetrics.operators.warehouse import Warehouse
-from reelmetrics.session import cut, ensure_utc
+from reelmetrics.session import ensure_utc, stored
 from reelmetrics.sources.feeds import Feeds, read_acks, read_messages, read_run_log
 
 # The reference time of the exported span: jobs that need "now" use it.
@@ -24,8 +24,8 @@ AS_OF = _dt.datetime(2026, 4, 1, 0, 0, 0)
 class Pipeline:
     def __init__(self, spark: SparkSession, feeds_dir: str, as_of: _dt.datetime = AS_OF,
                  ingested_at: _dt.datetime | None = None, materialize: bool = False):
-        """``materialize`` checkpoints each annotated feed and warehouse table once,
-        for runs that write or read many of them."""
+        """``materialize`` stores each annotated feed and warehouse table once, for runs
+        that write or read many of them."""
         ensure_utc(spark)
         self.spark = spark
         self.feeds_dir = feeds_dir
@@ -37,7 +37,7 @@ class Pipeline:
     def shared(self, name: str, build) -> DataFrame:
         """A small intermediate that several steps read, materialised once per pipeline."""
         if name not in self._shared:
-            self._shared[name] = cut(build())
+            self._shared[name] = stored(build())
         return self._shared[name]
 
     # -- inputs ------------------------------------------------------------
@@ -60,7 +60,7 @@ class Pipeline:
     # -- silver ------------------------------------------------------------
     @cached_property
     def annotated(self) -> cleaning.Annotated:
-        return cleaning.annotate_all(self.feeds, cut if self.materialize else None)
+        return cleaning.annotate_all(self.feeds, stored if self.materialize else None)
 
     @cached_property
     def clean(self) -> dict[str, DataFrame]:
@@ -73,7 +73,7 @@ class Pipeline:
         wh = Warehouse.build(self.clean, self.ingested_at)
         if self.materialize:
             from reelmetrics.plans.jobs import run_concurrently
-            wh = Warehouse(**run_concurrently({name: (lambda d=df: cut(d)) for name, df in wh.tables().items()}))
+            wh = Warehouse(**run_concurrently({name: (lambda d=df: stored(d)) for name, df in wh.tables().items()}))
         return wh
 
     @cached_property

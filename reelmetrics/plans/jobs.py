@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from reelmetrics.operators import alerts as alert_ops
 from reelmetrics.operators import churn, cleaning, marts, timeseries
 from reelmetrics.operators.warehouse import DIMENSIONS, FACTS, PARTITIONING, TABLE_KEYS, Warehouse, check_constraints
 from reelmetrics.plans.context import AS_OF
-from reelmetrics.session import cut, ensure_utc
+from reelmetrics.session import ensure_utc, stored
 from reelmetrics.sources.feeds import FEED_COLUMNS, Feeds
 from reelmetrics.sources.store import TableStore
 
@@ -70,7 +71,7 @@ def bronze_to_silver(spark: SparkSession, feeds: Feeds, store: TableStore,
     """Clean the six feeds, write six cleaned tables, the quarantine and the report; return the report."""
     ensure_utc(spark)
     at = ingested_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    annotated = cleaning.annotate_all(feeds, cut)
+    annotated = cleaning.annotate_all(feeds, stored)
     writes = {CLEAN_NAMES[feed]: (lambda f=feed: store.replace(
         CLEAN_NAMES[f], cleaning.clean_table(annotated.tables[f], f, at))) for feed in FEED_COLUMNS}
     writes[QUARANTINE] = lambda: store.replace(QUARANTINE, cleaning.rejected_lines(annotated))
@@ -91,11 +92,29 @@ def load_warehouse(spark: SparkSession, store: TableStore, loaded_at: _dt.dateti
     ensure_utc(spark)
     at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     built = Warehouse.build(silver(store), at)
-    candidate = Warehouse(**{name: cut(df) for name, df in built.tables().items()})
-    violations = check_constraints(candidate).where(F.col("violations") > 0)
-    bad = violations.limit(20).collect()
+    candidate = Warehouse(**run_concurrently({name: (lambda d=df: stored(d)) for name, df in built.tables().items()}))
+    return write_warehouse(spark, candidate, store, reset)
+
+
+def refuse_violations(checks: DataFrame) -> None:
+    """Raises an error if any constraint check found offending rows."""
+    bad = checks.where(F.col("violations") > 0).limit(20).collect()
     if bad:
         raise ConstraintViolation(f"warehouse constraints violated: {[r.asDict() for r in bad]}")
+
+
+def load_table(candidate: Warehouse, name: str, store: TableStore) -> DataFrame:
+    """Check and append one warehouse table alone; return it as stored."""
+    table = stored(getattr(candidate, name))
+    refuse_violations(check_constraints(replace(candidate, **{name: table})).where(F.col("table_name") == name))
+    store.insert_ignore(name, table, [TABLE_KEYS[name]], PARTITIONING.get(name))
+    return store.read(name)
+
+
+def write_warehouse(spark: SparkSession, candidate: Warehouse, store: TableStore, reset: bool = False) -> DataFrame:
+    """Check the constraints of stored candidate tables, then append their unseen keys; ``reset`` replaces what is stored."""
+    refuse_violations(check_constraints(candidate))
+
     def write(name: str) -> int:
         if reset:
             return store.replace(name, getattr(candidate, name), PARTITIONING.get(name)).count()
@@ -124,13 +143,17 @@ def gate_passed(store: TableStore) -> bool:
 def run_models(spark: SparkSession, store: TableStore, seed: int = 42) -> None:
     """Train and save the churn model, score every subscribed user, detect anomalies, forecast."""
     wh = Warehouse.read(store)
-    features = churn.churn_features(wh, store.read("mart_engagement_daily"))
-    split = churn.stratified_split(features, seed=seed)
-    model = churn.train_churn_model(split.where(~F.col("is_test")))
-    model.write().overwrite().save(store.path(MODEL_DIR))
-    store.replace(CHURN_SCORES, churn.churn_scores(PipelineModel.load(store.path(MODEL_DIR)), features))
     watch = store.read("mart_watch_time")
+
+    def churn_risk() -> None:
+        features = store.replace("churn_features", churn.churn_features(wh, store.read("mart_engagement_daily")))
+        split = store.replace("churn_split", churn.stratified_split(features, seed=seed))
+        model = churn.train_churn_model(split.where(~F.col("is_test")))
+        model.write().overwrite().save(store.path(MODEL_DIR))
+        store.replace(CHURN_SCORES, churn.churn_scores(PipelineModel.load(store.path(MODEL_DIR)), features))
+
     run_concurrently({
+        "churn": churn_risk,
         "engagement": lambda: store.replace(ANOMALY_TABLES["engagement_anomalies"],
                                             timeseries.engagement_anomalies(watch)),
         "ads": lambda: store.replace(ANOMALY_TABLES["ad_anomalies"],
@@ -156,8 +179,7 @@ def model_retention_scores(store: TableStore) -> DataFrame:
 
 def stored_stand_in_scores(store: TableStore) -> DataFrame:
     """Digit-based stand-in scores of the stored churn population, for checkable alert runs."""
-    features = churn.churn_features(Warehouse.read(store), store.read("mart_engagement_daily"))
-    return stand_in_retention_scores(features)
+    return stand_in_retention_scores(store.read("churn_features"))
 
 
 def stand_in_retention_scores(features: DataFrame) -> DataFrame:

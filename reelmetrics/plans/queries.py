@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import alerts as alert_ops
-from reelmetrics.operators import approx, churn, cleaning, marts, quality, reports, sessions, timeseries
-from reelmetrics.operators.warehouse import DIMENSIONS, FACTS, PARTITIONING, TABLE_KEYS, check_constraints
+from reelmetrics.operators import approx, churn, cleaning, marts, quality, reports, sequences, sessions, timeseries
+from reelmetrics.operators.warehouse import DIMENSIONS, PUBLIC_COLUMNS, Warehouse, check_constraints
 from reelmetrics.plans import jobs
 from reelmetrics.plans.context import AS_OF, Pipeline
-from reelmetrics.session import cut, ensure_utc, shared_dir
-from reelmetrics.sources.feeds import Feeds
+from reelmetrics.session import ensure_utc, shared_dir, stored
+from reelmetrics.sources.feeds import Feeds, read_messages
 from reelmetrics.sources.store import TableStore
 from reelmetrics.streaming import aggregates
 from reelmetrics.streaming.decode import STREAM_DECODE_COLUMNS, decode_messages
 from reelmetrics.streaming.loader import (AD_FACT_COLUMNS, STREAM_SOURCE, VIEW_FACT_COLUMNS, StreamLoader,
-                                          message_stream, run_stream, stream_metrics as outcome_metrics)
+                                          message_stream, replay_archive, run_stream, stream_metrics as outcome_metrics)
 from reelmetrics.streaming.publisher import encode_events, publish
 
 # A second alert run, one day after the first, for merging.
@@ -41,6 +41,11 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, shared_dir(spark, purpose))
 
 
+def _written(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Write a result as the table ``name`` of a fresh store; return it as stored."""
+    return _store(spark, name).replace(name, table)
+
+
 # -- cleaning -------------------------------------------------------------------
 
 def bronze_to_silver(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def bronze_to_silver(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _clean(feed: str):
     def query(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        return Pipeline(spark, feeds_dir).clean[feed]
+        return _written(spark, jobs.CLEAN_NAMES[feed], Pipeline(spark, feeds_dir).clean[feed])
     query.__name__ = jobs.CLEAN_NAMES[feed]
     query.__doc__ = f"The cleaned rows of {feed}."
     return query
@@ -69,7 +74,7 @@ def cleaning_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return cleaning.rejected_lines(Pipeline(spark, feeds_dir).annotated)
+    return _written(spark, "rejected_lines", cleaning.rejected_lines(Pipeline(spark, feeds_dir).annotated))
 
 
 # -- warehouse ------------------------------------------------------------------
@@ -83,7 +88,7 @@ def load_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _table(name: str):
     def query(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        return Pipeline(spark, feeds_dir).warehouse.public(name)
+        return jobs.load_table(Pipeline(spark, feeds_dir).warehouse, name, _store(spark, name)).select(*PUBLIC_COLUMNS[name])
     query.__name__ = name
     query.__doc__ = f"The {name} table as a load into an empty warehouse builds it."
     return query
@@ -102,7 +107,7 @@ fact_support = _table("fact_support")
 
 
 def warehouse_constraints(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return check_constraints(Pipeline(spark, feeds_dir).warehouse)
+    return check_constraints(Pipeline(spark, feeds_dir, materialize=True).warehouse)
 
 
 def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -115,7 +120,7 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _mart(name: str):
     def query(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        return Pipeline(spark, feeds_dir).mart(name)
+        return _written(spark, name, Pipeline(spark, feeds_dir).mart(name))
     query.__name__ = name
     query.__doc__ = f"The {name} KPI mart."
     return query
@@ -136,16 +141,33 @@ def rate_violations(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def mart_quality_gate(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return marts.quality_gate(Pipeline(spark, feeds_dir).marts)
+    built = Pipeline(spark, feeds_dir, materialize=True).marts
+    store = _store(spark, "mart_quality_gate")
+    return marts.quality_gate(jobs.run_concurrently({name: (lambda n=name: store.replace(n, built[n])) for name in built}))
 
 
 def build_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     ensure_utc(spark)
     store = _store(spark, "build_marts")
-    _load_lazy(Pipeline(spark, feeds_dir, materialize=True), store)
+    jobs.write_warehouse(spark, Pipeline(spark, feeds_dir, materialize=True).warehouse, store)
     return jobs.build_marts(spark, store)
 
 
+def subscription_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every version of each subscription, from all lines of its feed."""
+    p = Pipeline(spark, feeds_dir)
+    return _written(spark, "subscription_history", sequences.subscription_history(p.feeds.subscriptions, p.clean["users_raw"]))
+
+
+def up_next(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Titles to recommend to each viewer, by what others watched after the same title."""
+    store = _store(spark, "up_next")
+    views = store.replace("viewed", Pipeline(spark, feeds_dir).warehouse.fact_view.select(
+        "user_id", "content_id", "event_timestamp", "event_id"))
+    successors = store.replace("title_successors", sequences.title_successors(views))
+    return store.replace("up_next", sequences.up_next(views, successors))
+
+
 def viewing_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return sessions.viewing_sessions(Pipeline(spark, feeds_dir).warehouse.fact_view)
 
@@ -165,15 +187,15 @@ def approx_watch_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # -- anomalies and forecast ------------------------------------------------------
 
 def engagement_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return Pipeline(spark, feeds_dir).engagement_anomalies
+    return _written(spark, "engagement_anomalies", Pipeline(spark, feeds_dir).engagement_anomalies)
 
 
 def ad_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return Pipeline(spark, feeds_dir).ad_anomalies
+    return _written(spark, "ad_anomalies", Pipeline(spark, feeds_dir).ad_anomalies)
 
 
 def content_surges(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return Pipeline(spark, feeds_dir).content_surges
+    return _written(spark, "content_surges", Pipeline(spark, feeds_dir).content_surges)
 
 
 def title_trends(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -198,7 +220,12 @@ def warehouse_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def watch_time_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return Pipeline(spark, feeds_dir).forecast
+    return _written(spark, "watch_time_forecast", Pipeline(spark, feeds_dir).forecast)
+
+
+def forecast_backtest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How far the forecast made on each past day would have missed."""
+    return timeseries.forecast_backtest(Pipeline(spark, feeds_dir).mart("mart_watch_time"))
 
 
 # -- churn -----------------------------------------------------------------------
@@ -220,7 +247,7 @@ def _stand_in(p: Pipeline) -> DataFrame:
 
 
 def churn_threshold(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return churn.best_f1_threshold(cut(_stand_in(Pipeline(spark, feeds_dir))))
+    return churn.best_f1_threshold(stored(_stand_in(Pipeline(spark, feeds_dir))))
 
 
 def _threshold_value(scored: DataFrame) -> float:
@@ -228,7 +255,7 @@ def _threshold_value(scored: DataFrame) -> float:
 
 
 def churn_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    scored = cut(_stand_in(Pipeline(spark, feeds_dir)))
+    scored = stored(_stand_in(Pipeline(spark, feeds_dir)))
     return churn.classification_metrics(scored, _threshold_value(scored))
 
 
@@ -454,19 +481,11 @@ def recent_runs(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # -- streaming -------------------------------------------------------------------
 
-def _load_lazy(p: Pipeline, store: TableStore) -> None:
-    """Insert the warehouse built from the feeds into an empty store."""
-    wh = p.warehouse
-    jobs.run_concurrently({name: (lambda n=name: store.insert_ignore(n, getattr(wh, n), [TABLE_KEYS[n]],
-                                                                     PARTITIONING.get(n)))
-                           for name in DIMENSIONS + FACTS})
-
-
 def _streamed(spark: SparkSession, feeds_dir: str, purpose: str, callbacks=(), before=None):
     """Batch-load the warehouse, then run the stream loader over the messages once."""
     p = Pipeline(spark, feeds_dir, materialize=True)
     store = _store(spark, purpose)
-    _load_lazy(p, store)
+    jobs.write_warehouse(spark, p.warehouse, store)
     if before is not None:
         before(store)
     loader = StreamLoader(store, on_batch=list(callbacks))
@@ -521,6 +540,13 @@ def stream_loader(spark: SparkSession, feeds_dir: str) -> DataFrame:
         "table_name", F.coalesce("rows_added", F.lit(0)).cast("long").alias("rows_added"))
 
 
+def replay_topics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the warehouse anew, then restore the streamed facts from the archived topics."""
+    store = _store(spark, "replay_topics")
+    jobs.write_warehouse(spark, Pipeline(spark, feeds_dir, materialize=True).warehouse, store)
+    return replay_archive(store, read_messages(spark, feeds_dir, "topic_archive"))
+
+
 def stream_watch_time_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
     store, _ = _streamed(spark, feeds_dir, "stream_watch_time_daily", [aggregates.update_watch_daily])
     if not store.exists(aggregates.WATCH_DAILY):
@@ -537,7 +563,6 @@ def stream_live_audience(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def incremental_watch_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
     def seed_mart(store: TableStore) -> None:
-        from reelmetrics.operators.warehouse import Warehouse
         store.replace(aggregates.INCREMENTAL_WATCH, marts.mart_watch_time(Warehouse.read(store)))
     store, _ = _streamed(spark, feeds_dir, "incremental_watch_time", [aggregates.update_watch_mart],
                          before=seed_mart)

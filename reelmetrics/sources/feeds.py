@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelmetrics.session import stored
+
 FEED_COLUMNS = {
     "users_raw": ["user_id", "subscription_type", "region", "device"],
     "content_raw": ["content_id", "genre", "language", "release_date", "duration"],
@@ -73,19 +76,35 @@ def _path(root: str, name: str, fmt: str) -> str:
 def read_feed(spark: SparkSession, root: str, feed: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw feed with its fixed schema.
 
-    ``fmt`` 'parquet' reads ``<root>/<feed>.parquet``; 'csv' reads a headered
-    export folder ``<root>/<feed>`` whose lines carry their ``line_no``.
+    ``fmt`` 'parquet' reads ``<root>/<feed>.parquet``; 'csv' reads the headered
+    files of the export folder ``<root>/<feed>``.
     """
-    schema = feed_schema(feed)
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-                .csv(_path(root, feed, fmt)))
-    return spark.read.schema(schema).parquet(_path(root, feed, fmt))
+        return read_csv_export(spark, _path(root, feed, fmt), FEED_COLUMNS[feed])
+    return spark.read.schema(feed_schema(feed)).parquet(_path(root, feed, fmt))
+
 
+def read_csv_export(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The text ``columns`` of headered CSV files, with ``line_no``.
 
-def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The event-stream messages as delivered, as a batch table."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(_path(root, "feed_messages", "parquet"))
+    Files without a ``line_no`` column are numbered by file name, then place in the file. Quoted cells may hold
+    line breaks, so a file is read by one task; a large export should come in many files. Each file's number of
+    rows gives the first number of the next, so that no sort of the lines is needed.
+    """
+    lines = spark.read.options(header=True, multiLine=True, escape='"').csv(folder)
+    if "line_no" in lines.columns:
+        return lines.select(*columns, F.col("line_no").cast("long"))
+    placed = stored(lines.select(*columns, F.col("_metadata.file_name").alias("_file"),
+                                 F.monotonically_increasing_id().alias("_at")))
+    files = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_start"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = files.select("_file", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start") + 1).alias("_shift"))
+    return placed.join(shifts, "_file").select(*columns, (F.col("_at") + F.col("_shift")).alias("line_no"))
+
+
+def read_messages(spark: SparkSession, root: str, name: str = "feed_messages") -> DataFrame:
+    """Event-stream messages as a batch table: those delivered, or 'topic_archive', the broker's archive."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(_path(root, name, "parquet"))
 
 
 def read_run_log(spark: SparkSession, root: str) -> DataFrame:

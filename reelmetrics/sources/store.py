@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 _VERSION_PREFIX = "_v"
 
 
+def _gathered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of one partition value come together, so each value gets few files; large ones are still split."""
+    return df.hint("rebalance", *columns).sortWithinPartitions(*columns)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -76,7 +81,7 @@ class TableStore:
         version = f"{_VERSION_PREFIX}{time.time_ns():020d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = df.sortWithinPartitions(*partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+            writer = _gathered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
         writer.parquet(f"{self.path(name)}/{version}")
         return self.read(name)
 
@@ -93,6 +98,6 @@ class TableStore:
         counted = df.observe(counter, F.count(F.lit(1)).alias("rows"))
         writer = counted.write.mode("append")
         if partition_by:
-            writer = counted.sortWithinPartitions(*partition_by).write.mode("append").partitionBy(*partition_by)
+            writer = _gathered(counted, partition_by).write.mode("append").partitionBy(*partition_by)
         writer.parquet(self._current(name))
         return int(counter.get.get("rows", 0))

@@ -25,6 +25,11 @@ STREAM_SOURCE = "kafka_stream"
 TOPICS = {"views": ("view", "fact_view", "event_id"), "ads": ("ad", "fact_ad", "ad_event_id")}
 # Offsets restart in every topic and partition.
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
+# Which of several messages of one event counts as the first: as delivered, and as published.
+DELIVERY_ORDER = ("msg_offset", "msg_partition")
+PUBLISHING_ORDER = ("published_at", "msg_partition", "msg_offset")
+# Marks the rows that a replay of the archive restores.
+REPLAY_BATCH = -2
 VIEW_FACT_COLUMNS = ["event_id", "user_id", "content_id", "device_name", "region", "date_key", "event_timestamp",
                      "event_type", "watch_seconds", "source_file"]
 AD_FACT_COLUMNS = ["ad_event_id", "user_id", "content_id", "campaign_id", "region", "date_key", "event_timestamp",
@@ -32,17 +37,20 @@ AD_FACT_COLUMNS = ["ad_event_id", "user_id", "content_id", "campaign_id", "regio
 
 
 def _known(df: DataFrame, col: str, ids: DataFrame, flag: str) -> DataFrame:
-    known = ids.select(F.col(ids.columns[0]).alias(col)).distinct().withColumn(flag, F.lit(True))
-    return df.join(known, on=col, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    known = ids.select(F.col(ids.columns[0]).alias("_id")).distinct().withColumn(flag, F.lit(True))
+    # Missing ids match nothing; each gets a text of its own, so that they don't all meet in one task.
+    missing = F.concat(F.lit("\0"), F.col("msg_offset").cast("string"))
+    return (df.withColumn("_id", F.coalesce(F.col(col), missing)).join(known, on="_id", how="left").drop("_id")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
 def classify_batch(messages: DataFrame, dim_user: DataFrame, dim_content: DataFrame, dim_campaign: DataFrame,
-                   loaded_ids: DataFrame) -> DataFrame:
+                   loaded_ids: DataFrame, first_by: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
     """Decode and classify messages: ``outcome`` is 'loaded', 'duplicate' or a dead-letter reason.
 
     ``loaded_ids`` holds ``(topic, event_id)`` already in the facts (batch loads
-    and earlier stream batches).  Within the batch the lowest offset per id
-    wins (between partitions, the lowest partition); a ``min`` aggregate finds it, so a hot id never gathers in one task.
+    and earlier stream batches).  Within the batch the first message per id in the order ``first_by``
+    wins; a ``min`` aggregate finds it, so a hot id never gathers in one task.
     """
     d = decode_messages(messages)
     d = _known(d, "user_id", dim_user.select("user_id"), "_user_ok")
@@ -54,8 +62,8 @@ def classify_batch(messages: DataFrame, dim_user: DataFrame, dim_content: DataFr
              .when(F.col("event_time").isNull(), "bad_timestamp").when(unknown, "unknown_reference"))
     d = d.withColumn("error", error)
     valid = d.where(F.col("error").isNull())
-    firsts = (valid.groupBy("topic", "event_id").agg(F.min(F.struct("msg_offset", "msg_partition")).alias("_m"))
-              .select("topic", "_m.*", F.lit(True).alias("_first")))
+    firsts = (valid.groupBy("topic", "event_id").agg(F.min(F.struct(*first_by)).alias("_m"))
+              .select("topic", "_m.msg_partition", "_m.msg_offset", F.lit(True).alias("_first")))
     batch_ids = d.select("topic", "event_id").where(F.col("event_id").isNotNull()).distinct()
     seen = (loaded_ids.select("topic", "event_id").join(batch_ids, on=["topic", "event_id"], how="left_semi")
             .distinct().withColumn("_seen", F.lit(True)))
@@ -128,18 +136,22 @@ class StreamLoader:
     ``dim_date`` (append, unseen dates), ``dead_letters`` and
     ``stream_outcomes`` (append, unseen offsets), each batch in that order.
     ``on_batch`` callbacks receive ``(store, added_view_facts, batch_id)`` after
-    the writes, to keep running aggregates current.
+    the writes, to keep running aggregates current.  ``first_by`` orders the
+    messages of one event, and ``log`` names the table of outcomes.
     """
 
-    def __init__(self, store: TableStore, on_batch=None):
+    def __init__(self, store: TableStore, on_batch=None, first_by: tuple[str, ...] = DELIVERY_ORDER,
+                 log: str = "stream_outcomes"):
         self.store = store
+        self.first_by = first_by
+        self.log = log
         self.on_batch = list(on_batch or [])
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         st = self.store
         dim_user, dim_content, dim_campaign = st.read("dim_user"), st.read("dim_content"), st.read("dim_campaign")
         classified = classify_batch(messages, dim_user, dim_content, dim_campaign,
-                                    _loaded_ids(st, batch_id)).persist()
+                                    _loaded_ids(st, batch_id), self.first_by).persist()
         try:
             views = view_facts(classified, dim_user, batch_id)
             ads = ad_facts(classified, dim_user, batch_id)
@@ -148,8 +160,8 @@ class StreamLoader:
             st.insert_ignore("fact_view", views, ["event_id"], partition_by=["date_key"])
             st.insert_ignore("fact_ad", ads, ["ad_event_id"], partition_by=["date_key"])
             st.insert_ignore("dead_letters", dead_letters(classified, batch_id), MESSAGE_KEY)
-            st.insert_ignore("stream_outcomes", classified.select(
-                *MESSAGE_KEY, "outcome", F.lit(batch_id).cast("long").alias("stream_batch_id")), MESSAGE_KEY)
+            st.insert_ignore(self.log, classified.select(
+                *MESSAGE_KEY, "event_id", "outcome", F.lit(batch_id).cast("long").alias("stream_batch_id")), MESSAGE_KEY)
             added = st.read("fact_view").where(F.col("stream_batch_id") == batch_id)
             for callback in self.on_batch:
                 callback(st, added, batch_id)
@@ -196,6 +208,20 @@ def run_stream(spark: SparkSession, stream: DataFrame, loader: StreamLoader, che
     return query
 
 
+def replay_archive(store: TableStore, archive: DataFrame) -> DataFrame:
+    """Restore the streamed facts from archived topics after a full reload; return the outcome of each message.
+
+    Equal archived copies are one message. All restored rows carry one batch number, so running it again, also after a
+    stop halfway, adds only what is missing.
+    """
+    loader = StreamLoader(store, first_by=PUBLISHING_ORDER, log="replay_outcomes")
+    loader.process(archive.dropDuplicates(MESSAGE_KEY), REPLAY_BATCH)
+    failed = ~F.col("outcome").isin("loaded", "duplicate")
+    return store.read("replay_outcomes").select(
+        *MESSAGE_KEY, "event_id", F.when(failed, "dead_letter").otherwise(F.col("outcome")).alias("outcome"),
+        F.when(failed, F.col("outcome")).alias("error"))
+
+
 def stream_metrics(store: TableStore) -> DataFrame:
     """Per topic: messages, loaded, duplicates skipped and dead letters, from the outcome log."""
     outcomes = store.read("stream_outcomes")
