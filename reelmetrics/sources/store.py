@@ -63,8 +63,19 @@ class TableStore:
         versions = self._versions(name)
         return f"{self.path(name)}/{versions[-1]}" if versions else self.path(name)
 
+    def _columns_of(self, folder: str) -> str:
+        """Where the columns of a partitioned table are kept: without rows it has no files that would tell them."""
+        return f"{self.root}/_columns/{folder[len(self.root) + 1:]}"
+
+    def _keep_columns(self, df: DataFrame, folder: str) -> None:
+        if not self._exists(f"{self._columns_of(folder)}/_SUCCESS"):
+            self.spark.createDataFrame([], df.schema).write.mode("append").parquet(self._columns_of(folder))
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._current(name))
+        folder = self._current(name)
+        if self._exists(f"{self._columns_of(folder)}/_SUCCESS"):
+            return self.spark.read.schema(self.spark.read.parquet(self._columns_of(folder)).schema).parquet(folder)
+        return self.spark.read.parquet(folder)
 
     def read_or(self, name: str, empty: DataFrame) -> DataFrame:
         return self.read(name) if self.exists(name) else empty
@@ -81,6 +92,7 @@ class TableStore:
         version = f"{_VERSION_PREFIX}{time.time_ns():020d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
+            self._keep_columns(df, f"{self.path(name)}/{version}")
             writer = _gathered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
         writer.parquet(f"{self.path(name)}/{version}")
         return self.read(name)
@@ -98,6 +110,7 @@ class TableStore:
         counted = df.observe(counter, F.count(F.lit(1)).alias("rows"))
         writer = counted.write.mode("append")
         if partition_by:
+            self._keep_columns(df, self._current(name))
             writer = _gathered(counted, partition_by).write.mode("append").partitionBy(*partition_by)
         writer.parquet(self._current(name))
         return int(counter.get.get("rows", 0))

@@ -38,3 +38,23 @@ def test_forecast_straight_line(spark):
     assert [round(r.predicted_watch_seconds, 6) for r in rows] == [40.0, 50.0, 60.0, 70.0, 80.0, 90.0, 100.0]
     assert all(abs(r.upper_bound - r.lower_bound) < 1e-6 for r in rows)
     assert str(rows[0].forecast_date) == "2026-01-04"
+
+
+def test_backtest_equals_a_forecast_from_each_prefix(spark):
+    import datetime as dt
+
+    import numpy as np
+    from reelmetrics.operators.timeseries import forecast_backtest
+    days = [(0, 10.0), (1, 20.0), (2, 40.0), (5, 1_000_000.25), (6, 7.5), (11, 90.0)]
+    start = dt.date(2026, 1, 1)
+    mart = spark.createDataFrame([(start + dt.timedelta(d), v) for d, v in days], "full_date date, total_watch_seconds double")
+    got = {((r.origin_date - start).days, (r.forecast_date - start).days): r for r in forecast_backtest(mart).collect()}
+    expected = {(a, b) for a, _ in days for b, _ in days if 1 <= b - a <= 7}
+    assert set(got) == expected
+    for (origin, day), r in got.items():
+        x, y = np.array([p for p in days if p[0] <= origin]).T
+        slope, intercept = np.polyfit(x, y, 1) if len(x) > 1 else (0.0, y[0])
+        spread = np.sqrt(np.mean((y - intercept - slope * x) ** 2))
+        assert abs(r.predicted_watch_seconds - intercept - slope * day) < 1e-3
+        assert abs(r.upper_bound - r.predicted_watch_seconds - spread) < 1e-3
+        assert r.horizon_days == day - origin and abs(r.abs_error - abs(dict(days)[day] - r.predicted_watch_seconds)) < 1e-6
