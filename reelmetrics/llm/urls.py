@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,10 +46,19 @@ SITE_RULES = (
     site_rule("block", "com/de/"),
 )
 
+def spam_rules(*words: str) -> list[UrlRule]:
+    """Rules against hosts named by ``words``: one for each way to join neighbouring words or to part them by a dot or hyphen."""
+    rules = []
+    for gaps in product(("", " "), repeat=len(words) - 1):
+        tokens = tuple("".join(map("".join, zip(words, (*gaps, ""), strict=True))).split(" "))
+        rules.append(UrlRule(" ".join(words), "block", rf"(?ai)(?:[^/]*[.-])?{'[.-]'.join(tokens)}[.-]", tokens))
+    return rules
+
+
 # Host names that advertise; they decide where no site rule fits.
-SPAM_RULES = tuple(
-    UrlRule(" ".join(words), "block", rf"(?i)(?:[^/]*[.-])?{'[.-]?'.join(words)}[.-]", words)
-    for words in (("spam", "farm"), ("cheap", "pills"), ("casino",), ("free", "money"), ("payday", "loans"), ("adult", "chat"))
+SPAM_RULES = (
+    *spam_rules("spam", "farm"), *spam_rules("cheap", "pills"), *spam_rules("casino"),
+    *spam_rules("free", "money"), *spam_rules("payday", "loans"), *spam_rules("adult", "chat"),
 )
 
 JUDGED = T.StructType([T.StructField(n, T.StringType()) for n in ("host", "path", "rule", "verdict")])

@@ -18,7 +18,7 @@ from reelmetrics.llm.mixing import mix_sources
 from reelmetrics.llm.near_duplicates import bag_min_hashes, drop_near_duplicates, group_near_duplicates
 from reelmetrics.llm.pii import find_patterns, find_personal_data, redact_documents, train_field
 from reelmetrics.llm.quality_rules import apply_quality_rules, binomial_tail, keep_good
-from reelmetrics.llm.urls import judge_urls
+from reelmetrics.llm.urls import SPAM_RULES, judge_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, stratum int"
 
@@ -207,6 +207,15 @@ def test_url_rules(spark, url, expected):
     assert tuple(judge_urls(spark.createDataFrame([(1, url)], "page_id long, url string")).first())[1:] == expected
 
 
+def test_url_index_gives_the_verdicts_of_all_rules(spark):
+    names = ["spamfarm", "spam-farm", "spam.farm", "cheappills", "paydayloans", "casino", "myspamfarm", "spamfarms", "free-money", "freemoney"]
+    urls = [f"http://{before}{name}{after}" for name in names for before in ("", "www.", "x-", "x") for after in (".com/a", "-1.net", "/")]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=()).collect()
+    blocked = {r["page_id"] for r in rows if r["verdict"] == "block"}
+    assert blocked == {k for k, url in enumerate(urls) if any(re.match(rule.pattern, url[7:]) for rule in SPAM_RULES)}
+    assert urls.index("http://spamfarm.com/a") in blocked and urls.index("http://www.paydayloans.com/a") in blocked
+
+
 def test_classifiers_hold_out(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = {r["doc_id"]: r for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
