@@ -1,15 +1,21 @@
 """Licence scan: which licence texts a document quotes, and where.
 
 All templates go into one suffix automaton over words. Reading a document word by word, the automaton gives at
-each word the longest passage ending there that any template holds. Long passages of a template, chained in their
-order, cover a span of it; a template counts as found once enough of its words are covered.
+each word the passages ending there and all places where templates hold them. Long passages of a template, chained
+in their order, cover a span of it; a template counts as found once enough of its words are covered. Licences share
+much of their wording, so where several are found in one place, only the one that fits best counts: the words it
+covers, less those that are missing, added or changed between them. If the words there fit two licences equally well,
+they don't tell which it is, and neither counts.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,19 +35,27 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Notices that licences ask to be quoted, of which a part may be missing.
-NOTICES = {
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-           "documentation files (the \"Software\"), to deal in the Software without restriction",
-    "apache-2": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                "compliance with the License",
-    "gpl-3": "This work is licensed under the GNU General Public License, version 3",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-           "the following conditions are met",
-    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+_CREATIVE_COMMONS = {
+    "cc-by": ("",), "cc-by-nc": ("-NonCommercial", "-Non-Commercial"), "cc-by-sa": ("-ShareAlike", "-Share Alike"),
+    "cc-by-nd": ("-NoDerivatives", "-NoDerivs", "-No Derivatives"),
+    "cc-by-nc-sa": ("-NonCommercial-ShareAlike", "-Non-Commercial-Share Alike"),
+    "cc-by-nc-nd": ("-NonCommercial-NoDerivatives", "-NonCommercial-NoDerivs", "-Non-Commercial-No Derivatives"),
 }
 
+# Labels and notices that licences ask to be quoted, of which a part may be missing.
+NOTICES = (
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                 "compliance with the License"),
+    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met"),
+    *((label, f"This work is licensed under a Creative Commons Attribution{terms} {version} License")
+      for label, spellings in _CREATIVE_COMMONS.items()
+      for terms, version in product(spellings, ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic"))),
+)
+
 MATCHES = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("n_phrases", T.LongType()),
     T.StructField("first_word", T.LongType()), T.StructField("last_word", T.LongType()),
@@ -73,33 +87,49 @@ class _State:
     length: int = 0
     link: int = -1
     next: dict[int, int] = field(default_factory=dict)
-    end: tuple[int, int] = (0, 0)  # a template and the position in it after the passage
+    ends: list[tuple[int, int]] = field(default_factory=list)  # notices with the passage, and the positions after it
 
 
 class LicenseAutomaton:
     """Generalised suffix automaton of the templates' words, with the phrases marked in it."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str], least_words: int = 4, least_share: float = 0.6):
+    def __init__(self, phrases: dict[str, str], notices: tuple[tuple[str, str], ...], least_words: int = 4, least_share: float = 0.6):
         self.least_words, self.least_share = least_words, least_share
         self.codes: dict[str, int] = {}
         self.states = [_State()]
         split = lambda text: [self.codes.setdefault(w, len(self.codes)) for block in word_blocks(text) for w in block]
         self.phrases = [(label, split(text)) for text, label in phrases.items()]
-        self.notices = [(label, split(text)) for label, text in notices.items()]
+        self.notices = [(label, split(text)) for label, text in notices]
         for number, (_, words) in enumerate([*self.notices, *self.phrases]):
             last = 0
             for at, code in enumerate(words):
-                last = self._extend(last, code, (number, at + 1))
-        self.shortest = min([least_words, *(len(words) for _, words in self.phrases)])
+                last = self._extend(last, code)
+                if number < len(self.notices):
+                    self.states[last].ends.append((number, at + 1))
+        for state in sorted(self.states, key=lambda s: -s.length):
+            if state.link >= 0 and self.states[state.link].length >= least_words:
+                self.states[state.link].ends += state.ends
         self.marks = self._phrase_marks()
+        self.window = min([3, least_words, *(len(words) for _, words in self.phrases)])
+        self.seen = np.zeros(1 << 20, bool)
+        for _, words in [*self.notices, *self.phrases]:
+            self.seen[self._window_keys(np.array(words, np.int64))] = True
+
+    def _window_keys(self, codes: np.ndarray) -> np.ndarray:
+        """A number below the size of ``seen`` for each run of ``window`` words."""
+        n = max(0, len(codes) - self.window + 1)
+        keys = np.zeros(n, np.uint64)
+        for k in range(self.window):
+            keys = (keys + codes[k:k + n].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        return (keys >> np.uint64(44)).astype(np.int64)
 
-    def _extend(self, last: int, code: int, end: tuple[int, int]) -> int:
+    def _extend(self, last: int, code: int) -> int:
         states = self.states
         if code in states[last].next:
             known = states[last].next[code]
             return known if states[known].length == states[last].length + 1 else self._split(last, code, known)
         new = len(states)
-        states.append(_State(states[last].length + 1, 0, {}, end))
+        states.append(_State(states[last].length + 1, 0))
         while last != -1 and code not in states[last].next:
             states[last].next[code] = new
             last = states[last].link
@@ -112,7 +142,7 @@ class LicenseAutomaton:
         """A state of its own for the passages of ``known`` that are no longer than one word after ``last``."""
         states, old = self.states, self.states[known]
         copy = len(states)
-        states.append(_State(states[last].length + 1, old.link, dict(old.next), old.end))
+        states.append(_State(states[last].length + 1, old.link, dict(old.next)))
         old.link = copy
         while last != -1 and states[last].next.get(code) == known:
             states[last].next[code] = copy
@@ -134,73 +164,113 @@ class LicenseAutomaton:
 
     def scan(self, text: str | None) -> tuple:
         """The values of MATCHES for one text; null is an empty text."""
-        n_words, places, labels = 0, [], set()
+        places, labels = [], set()
         passages: dict[int, list[tuple[int, int, int]]] = {}  # of a notice: end in the text, end in the notice, length
-        state = length = 0
-        for words in word_blocks(text):
-            codes = np.fromiter((self.codes.get(w, -1) for w in words), np.int32, len(words))
-            known = np.flatnonzero(np.diff(np.concatenate(([0], (codes >= 0).view(np.int8), [0]))))
-            for start, end in known.reshape(-1, 2).tolist():
-                if start:
-                    state = length = 0
-                if end - start < self.shortest and start and end < len(words):
-                    continue  # no match can be long enough between words that no template has
-                for at in range(start, end):
-                    code = int(codes[at])
-                    before = state, length
-                    while state and code not in self.states[state].next:
-                        state = self.states[state].link
-                        length = self.states[state].length
-                    if code in self.states[state].next:
-                        state, length = self.states[state].next[code], length + 1
-                    if before[1] >= length:
-                        self._keep(passages, *before, n_words + at)
-                    for number in self.marks[state]:
-                        label, phrase = self.phrases[number]
-                        if length >= len(phrase):
-                            places.append(n_words + at + 1 - len(phrase))
-                            labels.add(label)
-                self._keep(passages, state, length, n_words + end)
-            if len(words) and codes[-1] < 0:
-                state = length = 0
-            n_words += len(words)
-        spans, score = self._chain(passages)
-        return (n_words, len(places), min(places, default=None), max(places, default=None), sorted(labels),
+        codes = np.concatenate([np.empty(0, np.int32), *(
+            np.fromiter((self.codes.get(w, -1) for w in words), np.int32, len(words)) for words in word_blocks(text))])
+        # Only runs of words that templates have in the same order, at least by threes, can hold a match.
+        fits = self.seen[self._window_keys(codes)].view(np.int8)
+        for start, end in np.flatnonzero(np.diff(fits, prepend=0, append=0)).reshape(-1, 2).tolist():
+            run = codes[start:end + self.window - 1].tolist()
+            state = length = 0
+            for at, code in enumerate(run, start + 1):
+                while state and code not in self.states[state].next:
+                    state = self.states[state].link
+                    length = self.states[state].length
+                if code in self.states[state].next:
+                    state, length = self.states[state].next[code], length + 1
+                for number in self.marks[state]:
+                    label, phrase = self.phrases[number]
+                    if length >= len(phrase):
+                        places.append(at - len(phrase))
+                        labels.add(label)
+                if length >= self.least_words:
+                    self._keep(passages, state, length, at, run[at - start] if at - start < len(run) else -1)
+        spans, score = self._find(passages)
+        return (len(codes), len(places), min(places, default=None), max(places, default=None), sorted(labels),
                 sorted(labels | {s[0] for s in spans}), 1.0 if places else score, spans)
 
-    def _keep(self, passages: dict, state: int, length: int, end: int) -> None:
-        """Notes a passage that can't be continued, if it is long and from a notice."""
-        number, at = self.states[state].end
-        if length >= self.least_words and number < len(self.notices):
-            passages.setdefault(number, []).append((end, at, length))
+    def _keep(self, passages: dict, state: int, length: int, end: int, following: int) -> None:
+        """Notes the long passages that end here, for each place in a notice that goes on otherwise than the text."""
+        known: set[tuple[int, int]] = set()
+        while length >= self.least_words:
+            for place in self.states[state].ends:
+                if place not in known:
+                    known.add(place)
+                    number, at = place
+                    words = self.notices[number][1]
+                    if at == len(words) or words[at] != following:
+                        passages.setdefault(number, []).append((end, at, length))
+            state = self.states[state].link
+            length = self.states[state].length
 
-    def _chain(self, passages: dict) -> tuple[list[tuple[str, int, int]], float]:
-        """Spans in which passages of a notice follow each other in its order, and the best covered share."""
-        spans, best = [], 0.0
-        for number, found in passages.items():
+    def _find(self, passages: dict) -> tuple[list[tuple[str, int, int]], float]:
+        """Spans (label, start, end) of the notices found, and the best covered share of any notice."""
+        found, best = [], 0.0
+        for number, own in passages.items():
             label, words = self.notices[number]
-            covered, first, last_end, last_at = 0, 0, -1, 0
-            for end, at, length in [*sorted(found), (float("inf"), 0, 0)]:
-                if last_end >= 0 and (at <= last_at or end - length > last_end + len(words)):
-                    best = max(best, covered / len(words))
-                    if covered >= self.least_share * len(words):
-                        spans.append((label, first, last_end))
-                    covered, last_end, last_at = 0, -1, 0
-                if last_end < 0:
-                    first = end - length
-                covered += min(length, at - last_at)
-                last_end, last_at = end, at
-        return sorted(spans), min(1.0, best)
+            chains = self._chains(own, len(words))
+            best = max(best, chains[0][0] / len(words))
+            taken: list[tuple[int, int]] = []
+            for covered, lost, start, end in chains:
+                if covered < self.least_share * len(words):
+                    break
+                at = bisect_left(taken, (start, end))
+                if (at == len(taken) or taken[at][0] >= end) and (at == 0 or taken[at - 1][1] <= start):
+                    taken.insert(at, (start, end))
+                    found.append((start, end, covered + lost, label))
+        return self._most_telling(sorted(found)), min(1.0, best)
+
+    @staticmethod
+    def _chains(passages: list[tuple[int, int, int]], size: int) -> list[tuple[int, int, int, int]]:
+        """For each passage the best chain that ends with it: (covered words, minus unlike words, start, end), the best first.
+
+        Passages of a chain follow each other in the text and in the notice, with gaps of at most ``size`` words.
+        """
+        passages = sorted(passages)
+        chains: list[tuple[int, int, int, int]] = []
+        for end, at, length in passages:
+            best = (length, 0, end - length)
+            for k in range(bisect_left(passages, (end - length - size,)), len(chains)):
+                before, before_at, _ = passages[k]
+                new = min(length, at - before_at, end - before)
+                if new > 0:
+                    unlike = max(end - before, at - before_at) - new
+                    best = max(best, (chains[k][0] + new, chains[k][1] - unlike, chains[k][2]))
+            chains.append((*best, end))
+        return sorted(chains, key=lambda c: (-c[0], -c[1], c[2]))
+
+    @staticmethod
+    def _most_telling(found: list[tuple[int, int, int, str]]) -> list[tuple[str, int, int]]:
+        """Leaves out spans that mostly lie where another one fits better, or another licence as well."""
+        beaten, active = set(), []
+        for one, (start, end, fit, label) in enumerate(found):
+            active = [k for k in active if found[k][1] > start]
+            for other in active:
+                other_start, other_end, other_fit, other_label = found[other]
+                if 2 * (min(end, other_end) - start) >= min(end - start, other_end - other_start):
+                    if fit <= other_fit:
+                        beaten.add(one)
+                    if other_fit < fit or other_fit == fit and other_label != label:
+                        beaten.add(other)
+            active.append(one)
+        return sorted((label, start, end) for k, (start, end, _, label) in enumerate(found) if k not in beaten)
+
+
+@cache
+def _automaton(phrases: tuple[tuple[str, str], ...], notices: tuple[tuple[str, str], ...]) -> LicenseAutomaton:
+    """Each process builds an automaton once, which is quicker than sending it with each task."""
+    return LicenseAutomaton(dict(phrases), notices)
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """One row of licence findings for each document: its id and the columns of MATCHES.
 
     Positions count words from 0. ``n_phrases``, ``first_word``, ``last_word`` and ``phrase_labels`` are about the
-    phrases alone; ``labels`` and ``spans`` also have notices of which at least three fifths are quoted. A null or
-    empty text has no words and no findings; repeated rows come back repeated; other columns are not read.
+    phrases alone; ``labels`` and ``spans`` also have notices of which at least three fifths are quoted, with the words
+    that tell them from other licences. A null or empty text has no words and no findings; repeated rows come back repeated; other columns are not read.
     """
-    automaton = LicenseAutomaton(phrases, notices)
+    templates = tuple(phrases.items()), tuple(notices)
     schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType), *MATCHES])
-    return map_columns(docs, [id_column, text_column], schema, lambda rows: ((key, *automaton.scan(text)) for key, text in rows))
+    return map_columns(docs, [id_column, text_column], schema, lambda rows: ((key, *_automaton(*templates).scan(text)) for key, text in rows))

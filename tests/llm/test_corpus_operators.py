@@ -13,7 +13,7 @@ from pyspark.sql import Row
 from reelmetrics.llm import queries
 from reelmetrics.llm.chat import chat_digest, format_chats
 from reelmetrics.llm.decontamination import find_contaminated
-from reelmetrics.llm.licenses import scan_licenses
+from reelmetrics.llm.licenses import NOTICES, PHRASES, LicenseAutomaton, scan_licenses
 from reelmetrics.llm.mixing import mix_sources
 from reelmetrics.llm.near_duplicates import bag_min_hashes, drop_near_duplicates, group_near_duplicates
 from reelmetrics.llm.pii import find_patterns, find_personal_data, redact_documents, train_field
@@ -194,6 +194,17 @@ def test_licenses(spark):
     assert found[2][2:] == (0, None, None, [], []) and found[3][2:] == (0, None, None, [], ["gpl-3"])
 
 
+@pytest.mark.parametrize(("terms", "label"), [
+    ("", "cc-by"), ("-NonCommercial", "cc-by-nc"), ("-ShareAlike", "cc-by-sa"), ("-NoDerivatives", "cc-by-nd"),
+    ("-NonCommercial-ShareAlike", "cc-by-nc-sa"), ("-NonCommercial-NoDerivatives", "cc-by-nc-nd"), ("-Unheard", None),
+])
+def test_licenses_with_shared_wording_are_told_apart(terms, label):
+    automaton = LicenseAutomaton(PHRASES, NOTICES)
+    for version in ("4.0 International", "3.0 Unported"):
+        notice = f"This work is licensed under a Creative Commons Attribution{terms} {version} License"
+        assert automaton.scan(f"Some text. {notice}. More text, {notice}.")[5] == ([label] if label else [])
+
+
 @pytest.mark.parametrize(("url", "expected"), [
     ("http://A.Example.org/en/12?x", ("a.example.org", "/en/12", "example.org/en/1", "block")),
     ("http://example.org/en/2", ("example.org", "/en/2", "org/", "allow")),
