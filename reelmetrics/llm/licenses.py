@@ -15,6 +15,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
+from importlib.resources import files
 from itertools import product
 
 import numpy as np
@@ -42,19 +43,58 @@ _CREATIVE_COMMONS = {
     "cc-by-nc-nd": ("-NonCommercial-NoDerivatives", "-NonCommercial-NoDerivs", "-Non-Commercial-No Derivatives"),
 }
 
+_GNU = {"gpl-1": ("General", "1"), "gpl-2": ("General", "2"), "gpl-3": ("General", "3"), "agpl-3": ("Affero General", "3"),
+        "lgpl-2": ("Library General", "2"), "lgpl-2.1": ("Lesser General", "2.1"), "lgpl-3": ("Lesser General", "3")}
+_GNU_NOTICES = (
+    "under the terms of the GNU {0} Public License version {1}",
+    "version {1} of the GNU {0} Public License",
+    "This work is licensed under the GNU {0} Public License, version {1}",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} Public License as "
+    "published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} Public License "
+    "version {1} as published by the Free Software Foundation.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty "
+    "of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} Public License for more details.",
+    "You should have received a copy of the GNU {0} Public License along with this program. If not, see <https://www.gnu.org/licenses/>.",
+)
+
 # Labels and notices that licences ask to be quoted, of which a part may be missing.
 NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                  "compliance with the License"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
-    *((label, f"This work is licensed under a Creative Commons Attribution{terms} {version} License")
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("agpl-3", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+               "specifically designed to ensure cooperation with the community in the case of network server software."),
+    ("agpl-3", "if you modify the Program, your modified version must prominently offer all users interacting with it remotely "
+               "through a computer network an opportunity to receive the Corresponding Source of your version"),
+    *((label, notice.format(*names)) for label, names in _GNU.items() for notice in _GNU_NOTICES),
+    *((label, f"{opening} Creative Commons Attribution{terms} {version} License")
       for label, spellings in _CREATIVE_COMMONS.items()
-      for terms, version in product(spellings, ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic"))),
+      for terms, (opening, version) in product(spellings, (
+          *(("This work is licensed under a", v) for v in ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic")),
+          ("You accept and agree to be bound by the terms and conditions of this", "4.0 International Public")))),
 )
+_LEAST_PARAGRAPH = 8  # words; shorter ones are headings that say little
+
+
+@cache
+def standard_notices() -> tuple[tuple[str, str], ...]:
+    """NOTICES and each paragraph of the licence texts, so that a part of a text is enough.
+
+    Each file is named for the labels of all licences that hold its text. Wording that licences share is cut into the same
+    paragraphs in all files, so that no licence covers more of it than another.
+    """
+    found = list(NOTICES)
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda f: f.name):
+        for paragraph in re.split(r"\n\s*\n", file.read_text("utf-8")):
+            if sum(map(len, word_blocks(paragraph))) >= _LEAST_PARAGRAPH:
+                found += [(label, paragraph) for label in file.name.removesuffix(".txt").split("+")]
+    return tuple(found)
+
 
 MATCHES = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("n_phrases", T.LongType()),
@@ -264,13 +304,19 @@ def _automaton(phrases: tuple[tuple[str, str], ...], notices: tuple[tuple[str, s
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  phrases: dict[str, str] = PHRASES, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """One row of licence findings for each document: its id and the columns of MATCHES.
+                  phrases: dict[str, str] = PHRASES, notices: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """One row of licence findings for each document: its id and the columns of MATCHES. Standard notices are the default.
 
     Positions count words from 0. ``n_phrases``, ``first_word``, ``last_word`` and ``phrase_labels`` are about the
     phrases alone; ``labels`` and ``spans`` also have notices of which at least three fifths are quoted, with the words
     that tell them from other licences. A null or empty text has no words and no findings; repeated rows come back repeated; other columns are not read.
     """
-    templates = tuple(phrases.items()), tuple(notices)
+    templates = tuple(phrases.items()), standard_notices() if notices is None else tuple(notices)
+
+    def scan(rows):
+        automaton = _automaton(*templates)
+        for key, text in rows:
+            yield key, *automaton.scan(text)
+
     schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType), *MATCHES])
-    return map_columns(docs, [id_column, text_column], schema, lambda rows: ((key, *_automaton(*templates).scan(text)) for key, text in rows))
+    return map_columns(docs, [id_column, text_column], schema, scan)

@@ -5,15 +5,16 @@ import hashlib
 import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from reelmetrics.llm import queries
+from reelmetrics.llm import licenses, queries
 from reelmetrics.llm.chat import chat_digest, format_chats
 from reelmetrics.llm.decontamination import find_contaminated
-from reelmetrics.llm.licenses import NOTICES, PHRASES, LicenseAutomaton, scan_licenses
+from reelmetrics.llm.licenses import PHRASES, LicenseAutomaton, scan_licenses, standard_notices
 from reelmetrics.llm.mixing import mix_sources
 from reelmetrics.llm.near_duplicates import bag_min_hashes, drop_near_duplicates, group_near_duplicates
 from reelmetrics.llm.pii import find_patterns, find_personal_data, redact_documents, train_field
@@ -199,12 +200,44 @@ def test_licenses(spark):
     ("-NonCommercial-ShareAlike", "cc-by-nc-sa"), ("-NonCommercial-NoDerivatives", "cc-by-nc-nd"), ("-Unheard", None),
 ])
 def test_licenses_with_shared_wording_are_told_apart(terms, label):
-    automaton = LicenseAutomaton(PHRASES, NOTICES)
+    automaton = LicenseAutomaton(PHRASES, standard_notices())
     for version in ("4.0 International", "3.0 Unported"):
         notice = f"This work is licensed under a Creative Commons Attribution{terms} {version} License"
         assert automaton.scan(f"Some text. {notice}. More text, {notice}.")[5] == ([label] if label else [])
 
 
+_HEADER = """# This file is part of Foo. Foo is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {} Public License as published by
+# the Free Software Foundation, either version {} of the License, or (at your option) any later version.
+# You should have received a copy of the GNU {} Public License along with Foo. If not, see <https://www.gnu.org/licenses/>."""
+
+
+@pytest.mark.parametrize(("text", "label"), [
+    (_HEADER.format("General", "3", "General"), "gpl-3"), (_HEADER.format("General", "2", "General"), "gpl-2"),
+    (_HEADER.format("Lesser General", "2.1", "Lesser General"), "lgpl-2.1"), (_HEADER.format("Affero General", "3", "Affero General"), "agpl-3"),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", "gpl-3"), ("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "lgpl-3"),
+    ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", "mit"),
+    ("Neither the name of Foo Inc. nor the names of its contributors may be used to endorse or promote products derived from this "
+     "software without specific prior written permission.", "bsd"),
+    ('Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" '
+     "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.", "apache-2"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+     "with this file, You can obtain one at http://mozilla.org/MPL/2.0/.", "mpl-2"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+     "that the above copyright notice and this permission notice appear in all copies.", "isc"),
+])
+def test_usual_notices_and_parts_of_texts_are_known(text, label):
+    assert LicenseAutomaton(PHRASES, standard_notices()).scan(text)[5] == [label]
+
+
+def test_whole_license_texts_have_their_own_label():
+    automaton = LicenseAutomaton(PHRASES, standard_notices())
+    folder = Path(licenses.__file__).parent / "license_texts"
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in folder.iterdir()}
+    texts["gpl-3"] += texts.pop("agpl-3+gpl-3")
+    assert {label: automaton.scan(text)[5] for label, text in texts.items()} == {label: [label] for label in texts}
+
+
 @pytest.mark.parametrize(("url", "expected"), [
     ("http://A.Example.org/en/12?x", ("a.example.org", "/en/12", "example.org/en/1", "block")),
     ("http://example.org/en/2", ("example.org", "/en/2", "org/", "allow")),
