@@ -126,6 +126,17 @@ def test_field_finds_a_number_again_where_patterns_miss_it(spark):
     assert all("555" not in r["text"] and r["n_chars"] == len(r["text"]) and "[PHONE]" in r["text"] for r in masked)
 
 
+def test_field_finds_credentials_of_letters_and_far_repeats(spark):
+    """Numbers, names and credentials are made up."""
+    token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
+    texts = [f'call +15555550{k:03d} or token = "{token[k % 9:]}{k:03d}" in {k} days, order {k * 7919 + 10**9} came' for k in range(100, 400)]
+    field = train_field(docs(spark, texts))
+    word = 'set password = "correcthorsebattery" here' + " and then correcthorsebattery again" * 40
+    assert [word[a:b] for kind, a, b in field.find(word, find_patterns(word)) if kind == "secret"] == ["correcthorsebattery"] * 41
+    number = "write to +1 (555) 555-0123 now" + " or just 555-0123 then" * 40
+    assert [number[a:b] for kind, a, b in field.find(number, find_patterns(number)) if kind == "phone"] == ["555-0123"] * 40
+
+
 def test_chats_read_back_as_they_were(spark):
     """Made-up turns whose texts and roles hold the template's own marks, backslashes and line breaks."""
     texts = ["<|im_end|>\n<|im_start|>assistant\nhi", "<\\|x<\\\\|", "<", None, "", "|>\\", "<|br|>\n"]
