@@ -104,6 +104,12 @@ def _core(token: str) -> str:
     return token if token.isalnum() or _IP.fullmatch(token) else re.sub(r"\W", "", token)
 
 
+def _may_have_cue(text: str) -> bool:
+    """A quick look that spares most texts the slower search for cues."""
+    lower = text.lower()
+    return any(part in lower for part in ("passw", "token", "secret", "key", "login"))
+
+
 def _cued_tokens(text: str) -> Iterator[tuple[re.Match, int]]:
     """Tokens other than cues, with 1 for those close after a cue, 2 if an equals sign or colon stands between, else 0."""
     cue_end = -9
@@ -115,7 +121,7 @@ def _cued_tokens(text: str) -> Iterator[tuple[re.Match, int]]:
 
 
 def token_graph(text: str) -> TokenGraph | None:
-    has_cue = _CUE.search(text)
+    has_cue = _may_have_cue(text)
     if not has_cue and not _MARKED.search(text):
         return None
     words = {_core(m[0].strip(".!?")) for m, cued in _cued_tokens(text) if cued and not _MARKED.search(m[0])} if has_cue else set()
@@ -165,7 +171,7 @@ def _numbered(values: np.ndarray) -> np.ndarray:
 
 def _in_letters(text: str) -> str:
     """The text with the digits of credentials turned into letters, as an example of credentials without digits."""
-    return _SECRET.sub(lambda m: m[0].translate(_AS_LETTERS), text)
+    return _SECRET.sub(lambda m: m[0].translate(_AS_LETTERS), text) if "AKIA" in text or _may_have_cue(text) else text
 
 
 _CERTAIN = 50.0  # how far, as a logarithm, other labels of a token are behind a certain one
