@@ -20,11 +20,14 @@ from reelmetrics.session import cut
 WORD_SLOTS = 1 << 18
 STEMS = (4, 5)
 
-# Words that sort texts labelled toxic into categories; the models then learn which words tell.
+# Words that sort texts labelled toxic into categories, in English, French, German and Spanish; the models then learn
+# which words tell. Toxic texts with none of them are of unknown category, from which no category learns.
 CATEGORIES = {
-    "insult": ("idiot", "moron", "stupid", "clown", "loser"),
-    "contempt": ("pathetic", "worthless", "disgusting"),
-    "dehumanising": ("scum", "trash"),
+    "insult": ("idiot", "moron", "stupid", "clown", "loser", "imbécile", "crétin", "abruti", "trottel", "dummkopf", "versager",
+               "idiota", "imbécil", "estúpido", "payaso"),
+    "contempt": ("pathetic", "worthless", "disgusting", "pathétique", "minable", "dégoûtant", "erbärmlich", "wertlos", "widerlich",
+                 "patético", "despreciable", "asqueroso"),
+    "dehumanising": ("scum", "trash", "racaille", "vermine", "abschaum", "ungeziefer", "escoria", "basura"),
 }
 
 
@@ -82,7 +85,10 @@ def train_toxicity_chain(docs: DataFrame, text_column: str = "text", label_colum
         for label, text in rows:
             words = set(WORD.findall((text or "").lower()))
             toxic = float(label > 0)
-            yield word_slots(text, hashes, WORD_SLOTS, STEMS).tolist(), *(toxic * bool(words & own) for own in lists), toxic
+            found = [toxic * bool(words & own) for own in lists]
+            if toxic and not any(found):
+                found = [None] * len(lists)
+            yield word_slots(text, hashes, WORD_SLOTS, STEMS).tolist(), *found, toxic
 
     schema = T._parse_datatype_string("slots array<int>, " + ", ".join(f"{n} double" for n in names))
     labelled = bounded_sample(docs.where(F.col(label_column).isNotNull()), id_column, most_rows)
@@ -96,14 +102,15 @@ def train_toxicity_chain(docs: DataFrame, text_column: str = "text", label_colum
     fold = np.random.default_rng(5).integers(folds, size=len(has))
     chain = []
     for done, name in enumerate(names):
-        labels = has[name].to_numpy()
-        weights = _fit(features, labels)
+        labels = has[name].to_numpy(float)
+        known = ~np.isnan(labels)
+        weights = _fit(features[known], labels[known])
         words = np.zeros(WORD_SLOTS)
         words[telling] = weights[:len(telling)]
         chain.append(ChainLink(name, float(weights[-1]), words, weights[len(telling):len(telling) + done]))
         held_out = np.zeros(len(has))
         for k in range(folds if name != names[-1] else 0):
-            others = _fit(features[fold != k], labels[fold != k])
+            others = _fit(features[known & (fold != k)], labels[known & (fold != k)])
             held_out[fold == k] = _probability(features[fold == k] @ others[:-1] + others[-1])
         features = np.column_stack([features, held_out])
     return chain

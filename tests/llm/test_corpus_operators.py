@@ -19,6 +19,7 @@ from reelmetrics.llm.mixing import mix_sources
 from reelmetrics.llm.near_duplicates import bag_min_hashes, drop_near_duplicates, group_near_duplicates
 from reelmetrics.llm.pii import find_patterns, find_personal_data, redact_documents, train_field
 from reelmetrics.llm.quality_rules import apply_quality_rules, binomial_tail, keep_good
+from reelmetrics.llm.toxicity import score_toxicity, train_toxicity_chain
 from reelmetrics.llm.urls import SPAM_RULES, judge_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, stratum int"
@@ -271,6 +272,15 @@ def test_url_index_gives_the_verdicts_of_all_rules(spark):
     assert urls.index("http://spamfarm.com/a") in blocked and urls.index("http://www.paydayloans.com/a") in blocked
 
 
+def test_toxic_texts_of_unknown_category_are_no_counterexamples(spark):
+    """Made-up texts; all toxic ones say "grumf", but few have a word that tells the category."""
+    rows = [(k, f"grumf {'idiot' if k % 8 == 0 else 'person'} {' '.join(words(k, 9))}" if k % 2 == 0 else " ".join(words(k, 9)), int(k % 2 == 0))
+            for k in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r["doc_id"]: r["insult"] for r in score_toxicity(table, train_toxicity_chain(table)).collect()}
+    assert min(scores[k] for k in range(2, 400, 8)) > 5 * max(scores[k] for k in range(1, 400, 2))
+
+
 def test_classifiers_hold_out(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = {r["doc_id"]: r for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
