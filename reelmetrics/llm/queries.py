@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.llm.decontamination import find_contaminated
+from reelmetrics.llm.hard_negatives import mine_hard_negatives
 from reelmetrics.llm.licenses import scan_licenses
 from reelmetrics.llm.mixing import mix_sources
 from reelmetrics.llm.near_duplicates import group_near_duplicates
@@ -14,6 +15,9 @@ from reelmetrics.llm.quality_model import score_quality, train_quality_model
 from reelmetrics.llm.quality_rules import apply_quality_rules
 from reelmetrics.llm.toxicity import score_toxicity, train_toxicity_chain
 from reelmetrics.llm.urls import judge_urls
+from reelmetrics.llm.warc import page_of, read_archives, write_archives
+from reelmetrics.llm.whitening import whitened_components
+from reelmetrics.session import shared_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +88,36 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     return apply_quality_rules(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules")
+
+
+def _whole_numbers(embedding: str, scale: int, shift: int = 0) -> Column:
+    """The vector times ``scale``, rounded down, plus ``shift``; null in place of entries that aren't finite."""
+    def whole(c: Column) -> Column:
+        c = c.cast("double")
+        return F.when(~F.isnan(c) & (F.abs(c) < float("inf")), F.floor(c * scale).cast("long") + shift)
+    return F.transform(embedding, whole)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding.
+
+    A seventh of the labels moves on by one, so that lists hold close rows of other labels even where labels follow closeness.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", label, _whole_numbers("embedding", 256).alias("x"))
+    return mine_hard_negatives(vectors, "vec_id % 50 = 0")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 leading components of all embeddings, scaled to equal variance."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", _whole_numbers("embedding", 64, 1_000_000).alias("x"))
+    return whitened_components(vectors, "x").select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives and lists the records that they hold."""
+    folder = shared_dir(spark, "archives")
+    write_archives(_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder, with_payload=False).select(
+        page_of("record_id").try_cast("long").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type", page_of("refers_to").try_cast("long").alias("refers_to"), "url", "error")
