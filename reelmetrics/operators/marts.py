@@ -27,12 +27,16 @@ def _completion_ratio(null_watch_as_complete: bool):
     return F.when(minutes > 0, ratio)
 
 
-def mart_watch_time(wh: Warehouse) -> DataFrame:
-    """Per day, genre and device: watch time, views, mean and change against the group's previous row."""
-    views = wh.views_with_titles().where(F.col("watch_seconds").isNotNull())
-    daily = (views.groupBy(key_to_date("date_key").alias("full_date"), "genre", "device_name")
-             .agg(F.sum("watch_seconds").cast("decimal(20,2)").alias("total_watch_seconds"),
-                  F.count(F.lit(1)).alias("view_count")))
+def daily_watch_time(views: DataFrame) -> DataFrame:
+    """Watch seconds and view count per day, genre and device over views with known watch time."""
+    return (views.where(F.col("watch_seconds").isNotNull())
+            .groupBy(key_to_date("date_key").alias("full_date"), "genre", "device_name")
+            .agg(F.sum("watch_seconds").cast("decimal(20,2)").alias("total_watch_seconds"),
+                 F.count(F.lit(1)).alias("view_count")))
+
+
+def with_watch_changes(daily: DataFrame) -> DataFrame:
+    """Adds the mean, and the change against the previous row of the same genre and device."""
     w = Window.partitionBy("genre", "device_name").orderBy("full_date")
     return daily.select(
         "full_date", "genre", "device_name", "total_watch_seconds", "view_count",
@@ -42,39 +46,60 @@ def mart_watch_time(wh: Warehouse) -> DataFrame:
     )
 
 
-def mart_completion_rate(wh: Warehouse) -> DataFrame:
-    """Per day and genre: mean completion ratio over known watch time and positive durations."""
-    views = wh.views_with_titles().where(F.col("watch_seconds").isNotNull() & (F.col("duration_min") > 0))
-    daily = (views.groupBy(key_to_date("date_key").alias("full_date"), "genre")
-             .agg(F.avg(_completion_ratio(False)).alias("avg_completion_rate"),
-                  F.count(F.lit(1)).alias("sample_size")))
+def mart_watch_time(wh: Warehouse) -> DataFrame:
+    """Per day, genre and device: watch time, views, mean and change against the group's previous row."""
+    return with_watch_changes(daily_watch_time(wh.views_with_titles()))
+
+
+def daily_completion(views: DataFrame) -> DataFrame:
+    """Mean completion ratio per day and genre, over known watch time and positive durations."""
+    return (views.where(F.col("watch_seconds").isNotNull() & (F.col("duration_min") > 0))
+            .groupBy(key_to_date("date_key").alias("full_date"), "genre")
+            .agg(F.avg(_completion_ratio(False)).alias("avg_completion_rate"),
+                 F.count(F.lit(1)).alias("sample_size")))
+
+
+def with_completion_changes(daily: DataFrame) -> DataFrame:
     w = Window.partitionBy("genre").orderBy("full_date")
     return daily.select("full_date", "genre", "avg_completion_rate", "sample_size",
                         (F.col("avg_completion_rate") - F.lag("avg_completion_rate").over(w))
                         .alias("change_vs_prev_day"))
 
 
-def mart_retention(wh: Warehouse) -> DataFrame:
-    """Per day: active viewers, viewers also active the calendar day before, and the retention rate.
+def mart_completion_rate(wh: Warehouse) -> DataFrame:
+    """Per day and genre: mean completion ratio and its change against the genre's previous row."""
+    return with_completion_changes(daily_completion(wh.views_with_titles()))
+
+
+def daily_actives(views: DataFrame) -> DataFrame:
+    """Active viewers per day, and how many of them were also active the calendar day before.
 
     A user's previous active day comes from ``lag`` over that user's distinct
-    days, replacing a self-join; the rate divides by the previous row's actives.
+    days, replacing a self-join.
     """
-    user_days = wh.fact_view.select("user_id", key_to_date("date_key").alias("full_date")).distinct()
+    user_days = views.select("user_id", key_to_date("date_key").alias("full_date")).distinct()
     by_user = Window.partitionBy("user_id").orderBy("full_date")
     flagged = user_days.withColumn(
         "_retained", F.coalesce(F.date_add(F.lag("full_date").over(by_user), 1) == F.col("full_date"),
                                 F.lit(False)))
-    daily = flagged.groupBy("full_date").agg(F.count(F.lit(1)).alias("active_users"),
-                                             F.count_if("_retained").alias("retained_from_prev_day"))
-    by_day = Window.orderBy("full_date")
+    return flagged.groupBy("full_date").agg(F.count(F.lit(1)).alias("active_users"),
+                                            F.count_if("_retained").cast("long").alias("retained_from_prev_day"))
+
+
+def with_retention_rates(daily: DataFrame) -> DataFrame:
+    """Adds the share of the previous row's viewers who came back."""
     return daily.select(
-        "full_date", "active_users", F.col("retained_from_prev_day").cast("long"),
-        ratio_half_up("retained_from_prev_day", F.lag("active_users").over(by_day), 4)
+        "full_date", "active_users", "retained_from_prev_day",
+        ratio_half_up("retained_from_prev_day", F.lag("active_users").over(Window.orderBy("full_date")), 4)
         .alias("day_over_day_retention_rate"),
     )
 
 
+def mart_retention(wh: Warehouse) -> DataFrame:
+    """Per day: active viewers, viewers also active the calendar day before, and the retention rate."""
+    return with_retention_rates(daily_actives(wh.fact_view))
+
+
 def mart_subscriber_growth(wh: Warehouse) -> DataFrame:
     """Per start date: new, active and cancelled subscriptions, running total and change."""
     subs = wh.fact_subscription.where(F.col("start_date_key").isNotNull())

@@ -121,7 +121,7 @@ def fact_view(views: DataFrame, users: DataFrame) -> DataFrame:
         surrogate_key("device_name").alias("device_key"), surrogate_key("region").alias("geography_key"),
         date_key("timestamp").alias("date_key"), F.col("timestamp").alias("event_timestamp"),
         "event_type", "watch_seconds", "source_file",
-        F.lit(None).cast("long").alias("stream_batch_id"), F.lit(None).cast("long").alias("msg_offset"),
+        F.lit(None).cast("string").alias("stream_batch_id"), F.lit(None).cast("long").alias("msg_offset"),
     )
 
 
@@ -134,7 +134,7 @@ def fact_ad(ads: DataFrame, users: DataFrame) -> DataFrame:
         surrogate_key("campaign_id").alias("campaign_key"), surrogate_key("region").alias("geography_key"),
         date_key("timestamp").alias("date_key"), F.col("timestamp").alias("event_timestamp"),
         "impression", "click", "source_file",
-        F.lit(None).cast("long").alias("stream_batch_id"), F.lit(None).cast("long").alias("msg_offset"),
+        F.lit(None).cast("string").alias("stream_batch_id"), F.lit(None).cast("long").alias("msg_offset"),
     )
 
 

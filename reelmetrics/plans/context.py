@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.operators import cleaning, marts, timeseries
 from reelmetrics.operators.warehouse import Warehouse
-from reelmetrics.session import ensure_utc, stored
+from reelmetrics.session import ensure_utc, run_concurrently, stored
 from reelmetrics.sources.feeds import Feeds, read_acks, read_messages, read_run_log
 
 # The reference time of the exported span: jobs that need "now" use it.
@@ -72,7 +72,6 @@ class Pipeline:
     def warehouse(self) -> Warehouse:
         wh = Warehouse.build(self.clean, self.ingested_at)
         if self.materialize:
-            from reelmetrics.plans.jobs import run_concurrently
             wh = Warehouse(**run_concurrently({name: (lambda d=df: stored(d)) for name, df in wh.tables().items()}))
         return wh
 

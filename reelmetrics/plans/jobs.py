@@ -21,9 +21,11 @@ from reelmetrics.operators import alerts as alert_ops
 from reelmetrics.operators import churn, cleaning, marts, timeseries
 from reelmetrics.operators.warehouse import DIMENSIONS, FACTS, PARTITIONING, TABLE_KEYS, Warehouse, check_constraints
 from reelmetrics.plans.context import AS_OF
-from reelmetrics.session import ensure_utc, stored
+from reelmetrics.session import ensure_utc, run_concurrently, stored
 from reelmetrics.sources.feeds import FEED_COLUMNS, Feeds
 from reelmetrics.sources.store import TableStore
+from reelmetrics.streaming.aggregates import reset_aggregates
+from reelmetrics.streaming.loader import index_loaded, reset_stream
 
 # Stored names of the cleaned feeds.
 CLEAN_NAMES = {"users_raw": "clean_users", "content_raw": "clean_content", "views_raw": "clean_views",
@@ -49,18 +51,6 @@ class GateFailure(RuntimeError):
     """Raised when the mart tests fail, which stops models and alerts."""
 
 
-def run_concurrently(tasks: dict[str, object], workers: int = 8) -> dict[str, object]:
-    """Run independent Spark actions as concurrent jobs of one session; return their results.
-
-    Spark schedules jobs submitted from several threads side by side, so small
-    independent writes overlap instead of queueing behind one another.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def _summary(spark: SparkSession, rows: list[tuple[str, int]], name_col: str, count_col: str) -> DataFrame:
     schema = T.StructType([T.StructField(name_col, T.StringType()), T.StructField(count_col, T.LongType())])
     return spark.createDataFrame(rows, schema)
@@ -108,6 +98,7 @@ def load_table(candidate: Warehouse, name: str, store: TableStore) -> DataFrame:
     table = stored(getattr(candidate, name))
     refuse_violations(check_constraints(replace(candidate, **{name: table})).where(F.col("table_name") == name))
     store.insert_ignore(name, table, [TABLE_KEYS[name]], PARTITIONING.get(name))
+    index_loaded(store, {name: table})
     return store.read(name)
 
 
@@ -123,6 +114,11 @@ def write_warehouse(spark: SparkSession, candidate: Warehouse, store: TableStore
     counts = run_concurrently({
         name: (lambda n=name: write(n))
         for name in DIMENSIONS + FACTS})
+    if reset:
+        reset_stream(store)
+        reset_aggregates(store)
+    else:
+        index_loaded(store, candidate.tables())
     return _summary(spark, [(name, counts[name]) for name in DIMENSIONS + FACTS], "table_name", "rows_inserted")
 
 

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from reelmetrics.operators import alerts as alert_ops
 from reelmetrics.operators import approx, churn, cleaning, marts, quality, reports, sequences, sessions, timeseries
-from reelmetrics.operators.warehouse import DIMENSIONS, PUBLIC_COLUMNS, Warehouse, check_constraints
+from reelmetrics.operators.warehouse import DIMENSIONS, PUBLIC_COLUMNS, check_constraints
 from reelmetrics.plans import jobs
 from reelmetrics.plans.context import AS_OF, Pipeline
 from reelmetrics.session import ensure_utc, shared_dir, stored
 from reelmetrics.sources.feeds import Feeds, read_messages
 from reelmetrics.sources.store import TableStore
 from reelmetrics.streaming import aggregates
+from reelmetrics.streaming import live_marts as live
 from reelmetrics.streaming.decode import STREAM_DECODE_COLUMNS, decode_messages
 from reelmetrics.streaming.loader import (AD_FACT_COLUMNS, STREAM_SOURCE, VIEW_FACT_COLUMNS, StreamLoader,
                                           message_stream, replay_archive, run_stream, stream_metrics as outcome_metrics)
@@ -549,24 +550,31 @@ def replay_topics(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def stream_watch_time_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
     store, _ = _streamed(spark, feeds_dir, "stream_watch_time_daily", [aggregates.update_watch_daily])
-    if not store.exists(aggregates.WATCH_DAILY):
-        return aggregates.watch_daily_rows(store.read("fact_view").limit(0).withColumn("genre", F.lit(None)))
-    return store.read(aggregates.WATCH_DAILY)
+    nothing = aggregates.watch_daily_rows(store.read("fact_view").limit(0), store.read("dim_content"))
+    return store.read_or(aggregates.WATCH_DAILY, nothing).select(*nothing.columns)
 
 
 def stream_live_audience(spark: SparkSession, feeds_dir: str) -> DataFrame:
     store, _ = _streamed(spark, feeds_dir, "stream_live_audience", [aggregates.update_live_audience])
-    if not store.exists(aggregates.LIVE_AUDIENCE):
-        return aggregates.live_audience_rows(store.read("fact_view").limit(0))
-    return store.read(aggregates.LIVE_AUDIENCE)
+    nothing = aggregates.live_audience_rows(store.read("fact_view").limit(0))
+    return store.read_or(aggregates.LIVE_AUDIENCE, nothing).select(*nothing.columns)
 
 
 def incremental_watch_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    def seed_mart(store: TableStore) -> None:
-        store.replace(aggregates.INCREMENTAL_WATCH, marts.mart_watch_time(Warehouse.read(store)))
-    store, _ = _streamed(spark, feeds_dir, "incremental_watch_time", [aggregates.update_watch_mart],
-                         before=seed_mart)
-    return store.read(aggregates.INCREMENTAL_WATCH)
+    store, p = _streamed(spark, feeds_dir, "incremental_watch_time", [live.update_watch_time], before=live.start_watch_time)
+    return store.read("mart_watch_time").select(*p.mart("mart_watch_time").columns)
+
+
+def live_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Keep six marts current while the stream arrives; how many rows of each are new or have changed."""
+    before = {}
+
+    def start(store: TableStore) -> None:
+        live.start_live_marts(store)
+        before.update({name: stored(store.read(name)) for name in live.MART_KEYS})
+
+    store, _ = _streamed(spark, feeds_dir, "live_marts", [live.update_live_marts], before=start)
+    return live.changes_since(before, store)
 
 
 def event_publisher(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -97,20 +97,55 @@ class TableStore:
         writer.parquet(f"{self.path(name)}/{version}")
         return self.read(name)
 
-    def insert_ignore(self, name: str, df: DataFrame, keys: list[str],
-                      partition_by: list[str] | None = None) -> int:
-        """Append the rows of ``df`` whose ``keys`` are not stored, one row for each key; return how many."""
-        df = df.dropDuplicates(keys)
-        if self.exists(name):
-            # Only stored keys that also occur in the new rows matter; the semi join lets a
-            # small batch be broadcast, so the stored table is scanned but never shuffled.
-            present = self.read(name).select(*keys).join(df.select(*keys).distinct(), on=keys, how="left_semi")
-            df = df.join(present.distinct(), on=keys, how="left_anti")
-        counter = Observation(f"inserted_{name}_{time.time_ns()}")
-        counted = df.observe(counter, F.count(F.lit(1)).alias("rows"))
-        writer = counted.write.mode("append")
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Add all rows of ``df`` to the current version of ``name``."""
+        writer = df.write.mode("append")
         if partition_by:
             self._keep_columns(df, self._current(name))
-            writer = _gathered(counted, partition_by).write.mode("append").partitionBy(*partition_by)
+            writer = _gathered(df, partition_by).write.mode("append").partitionBy(*partition_by)
         writer.parquet(self._current(name))
+
+    def _unseen(self, name: str, df: DataFrame, keys: list[str], partition: str | None = None) -> DataFrame:
+        """The rows of ``df`` whose ``keys`` are not stored, one row for each key; a ``partition`` column limits where to look."""
+        df = df.dropDuplicates(keys)
+        if not self.exists(name):
+            return df
+        # Only stored keys that also occur in the new rows matter; the semi join lets a
+        # small batch be broadcast, so the stored table is scanned but never shuffled.
+        held = self.read(name) if partition is None else self.only(self.read(name), df, partition)
+        present = held.select(*keys).join(df.select(*keys), on=keys, how="left_semi")
+        return df.join(present.distinct(), on=keys, how="left_anti")
+
+    def insert_ignore(self, name: str, df: DataFrame, keys: list[str], partition_by: list[str] | None = None) -> int:
+        """Append the rows of ``df`` whose ``keys`` are not stored, one row for each key; return how many."""
+        counter = Observation(f"inserted_{name}_{time.time_ns()}")
+        self.append(name, self._unseen(name, df, keys).observe(counter, F.count(F.lit(1)).alias("rows")), partition_by)
         return int(counter.get.get("rows", 0))
+
+    def insert_batch(self, name: str, df: DataFrame, keys: list[str], partition: str) -> None:
+        """As ``insert_ignore``, for keys that can only be stored in the partition where their new rows belong.
+
+        Only the partitions of the new rows are read. Their values come to the driver: keep them few, such as the dates of a batch.
+        """
+        self.append(name, self._unseen(name, df, keys, partition), [partition])
+
+    @staticmethod
+    def only(held: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
+        """Stored rows of the partitions that ``rows`` belong to, read without the others."""
+        return held.where(F.col(partition).isin([r[0] for r in rows.select(partition).distinct().collect()]))
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Write ``df`` in place of the stored partitions that it has rows for; the others stay untouched.
+
+        A stop while partitions are exchanged can leave some out, so this is for rows that a rerun makes again.
+        """
+        if not self.exists(name):
+            self.replace(name, df, partition_by)
+            return
+        (_gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self._current(name)))
+
+    def clear(self, name: str, partition_by: list[str] | None = None) -> None:
+        """Make an empty version of ``name`` the current one, if it is stored at all."""
+        if self.exists(name):
+            self.replace(name, self.read(name).limit(0), partition_by)

@@ -1,45 +1,31 @@
-"""Running aggregates kept current as streamed facts arrive.
+"""Running aggregates of streamed views, kept current as they arrive.
 
-Each update recomputes only the rows that the batch's new facts touch, from the
-stored facts of the touched days (partition pruning on ``date_key``), and
-writes a new version with every untouched row copied unchanged.  Recomputing
-from stored facts, rather than adding deltas, makes a replayed batch harmless:
-it produces exactly the same rows again.
+Each update computes the dates that a batch touches again from their stored facts, and writes these dates alone.
+Recomputing from stored facts, rather than adding deltas, makes a replayed batch harmless: it produces exactly the same
+rows again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmetrics.functions.numeric import key_to_date
+from reelmetrics.operators.marts import daily_watch_time
 from reelmetrics.sources.store import TableStore
-from reelmetrics.streaming.loader import STREAM_SOURCE
+from reelmetrics.streaming.loader import STREAM_SOURCE, Added
 
 WATCH_DAILY = "stream_watch_time_daily"
 LIVE_AUDIENCE = "stream_live_audience"
-INCREMENTAL_WATCH = "mart_watch_time"
 
 
-def _touched_dates(added: DataFrame) -> DataFrame:
-    return added.select("date_key").distinct()
+def _stream_views(store: TableStore, added: Added) -> DataFrame:
+    """All streamed views of the dates that the batch touches."""
+    return store.only(store.read("fact_view"), added.views, "date_key").where(F.col("source_file") == STREAM_SOURCE)
 
 
-def _stream_views(store: TableStore, dates: DataFrame) -> DataFrame:
-    facts = store.read("fact_view").where(F.col("source_file") == STREAM_SOURCE)
-    return facts.join(F.broadcast(dates), on="date_key", how="left_semi")
-
-
-def _with_genre(store: TableStore, views: DataFrame) -> DataFrame:
-    return views.join(store.read("dim_content").select("content_id", "genre"), on="content_id", how="inner")
-
-
-def watch_daily_rows(views_with_genre: DataFrame) -> DataFrame:
-    """Watch seconds and view count per (date, genre, device) over views with known watch time."""
-    return (views_with_genre.where(F.col("watch_seconds").isNotNull())
-            .groupBy(key_to_date("date_key").alias("full_date"), "genre", "device_name")
-            .agg(F.sum("watch_seconds").cast("decimal(20,2)").alias("total_watch_seconds"),
-                 F.count(F.lit(1)).alias("view_count")))
+def watch_daily_rows(views: DataFrame, dim_content: DataFrame) -> DataFrame:
+    """Watch seconds and view count per date, genre and device."""
+    return daily_watch_time(views.join(dim_content.select("content_id", "genre"), on="content_id", how="inner"))
 
 
 def live_audience_rows(views: DataFrame) -> DataFrame:
@@ -48,59 +34,17 @@ def live_audience_rows(views: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("viewers"), F.count(F.lit(1)).alias("events")))
 
 
-def _replace_touched(store: TableStore, name: str, fresh: DataFrame, touched: DataFrame, on: list[str]) -> None:
-    if store.exists(name):
-        kept = store.read(name).join(touched, on=on, how="left_anti")
-        fresh = kept.unionByName(fresh)
-    store.replace(name, fresh)
+def update_watch_daily(store: TableStore, added: Added) -> None:
+    """Refresh the streamed daily watch time of the days this batch touched."""
+    store.replace_partitions(WATCH_DAILY, watch_daily_rows(_stream_views(store, added), store.read("dim_content")), ["full_date"])
 
 
-def update_watch_daily(store: TableStore, added: DataFrame, batch_id: int) -> None:
-    """Refresh the streamed daily watch time of the days this batch touched."""
-    dates = _touched_dates(added)
-    fresh = watch_daily_rows(_with_genre(store, _stream_views(store, dates)))
-    touched = dates.select(key_to_date("date_key").alias("full_date"))
-    _replace_touched(store, WATCH_DAILY, fresh, touched, ["full_date"])
-
-
-def update_live_audience(store: TableStore, added: DataFrame, batch_id: int) -> None:
-    """Refresh the hourly live audience of the hours this batch touched."""
-    hours = added.select(F.date_trunc("hour", "event_timestamp").alias("window_start")).distinct()
-    views = _stream_views(store, _touched_dates(added))
-    fresh = live_audience_rows(views).join(F.broadcast(hours), on="window_start", how="left_semi")
-    _replace_touched(store, LIVE_AUDIENCE, fresh, hours, ["window_start"])
-
-
-def with_changes(daily: DataFrame) -> DataFrame:
-    """Add mean and change against the group's previous row to watch-time totals."""
-    w = Window.partitionBy("genre", "device_name").orderBy("full_date")
-    return daily.select(
-        "full_date", "genre", "device_name", "total_watch_seconds", "view_count",
-        (F.col("total_watch_seconds").cast("double") / F.col("view_count")).alias("avg_watch_seconds"),
-        (F.col("total_watch_seconds") - F.lag("total_watch_seconds").over(w)).cast("decimal(20,2)")
-        .alias("change_vs_prev_day"))
-
-
-def update_watch_mart(store: TableStore, added: DataFrame, batch_id: int) -> None:
-    """Keep the watch-time mart equal to a rebuild over batch and streamed facts.
-
-    Totals are recomputed for the (date, genre, device) rows the new facts
-    touch; changes against the previous row are recomputed only inside the
-    touched genre-device groups, where a late event can shift them.
-    """
-    known = added.where(F.col("watch_seconds").isNotNull())
-    dates = _touched_dates(known)
-    facts = store.read("fact_view").join(F.broadcast(dates), on="date_key", how="left_semi")
-    titles = store.read("dim_content").select("content_id", "genre")
-    touched_keys = (known.join(titles, on="content_id", how="inner")
-                    .select(key_to_date("date_key").alias("full_date"), "genre", "device_name").distinct())
-    fresh = watch_daily_rows(facts.join(titles, on="content_id", how="inner")).join(
-        touched_keys, on=["full_date", "genre", "device_name"], how="left_semi")
-    current = store.read(INCREMENTAL_WATCH).select("full_date", "genre", "device_name", "total_watch_seconds",
-                                                   "view_count")
-    totals = current.join(touched_keys, on=["full_date", "genre", "device_name"], how="left_anti").unionByName(fresh)
-    groups = touched_keys.select("genre", "device_name").distinct()
-    recomputed = with_changes(totals.join(groups, on=["genre", "device_name"], how="left_semi"))
-    stored = store.read(INCREMENTAL_WATCH)
-    untouched = stored.join(groups, on=["genre", "device_name"], how="left_anti").select(*stored.columns)
-    store.replace(INCREMENTAL_WATCH, untouched.unionByName(recomputed.select(*stored.columns)))
+def update_live_audience(store: TableStore, added: Added) -> None:
+    """Refresh the hourly live audience of the days this batch touched."""
+    hours = live_audience_rows(_stream_views(store, added))
+    store.replace_partitions(LIVE_AUDIENCE, hours.withColumn("full_date", F.to_date("window_start")), ["full_date"])
+
+
+def reset_aggregates(store: TableStore) -> None:
+    for name in (WATCH_DAILY, LIVE_AUDIENCE):
+        store.clear(name, ["full_date"])

@@ -11,12 +11,16 @@ TOPIC_KIND = {"views": "view", "ads": "ad"}
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Typed fields of each message; ``decoded`` is false for null or non-object payloads.
+    """Typed fields of each message; ``decoded`` is false unless the payload is one JSON object and nothing else.
 
     The payload is parsed once as a map of raw field texts, which keeps NaN
     numbers (they become null) and distinguishes an object from other JSON.
+    It stands in a list before an end mark, the payload's hash: Spark reads a value and ignores what follows, so text
+    after the object only shows as a list that doesn't end as it should.
     """
-    m = F.from_json(F.col("payload"), "map<string,string>")
+    mark = F.xxhash64("payload").cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), "payload", F.lit(',{"end":"'), mark, F.lit('"}]')), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    m = F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["end"] == mark), F.get(parsed, F.lit(0)))
     kind = F.when(F.col("topic") == "views", "view").when(F.col("topic") == "ads", "ad")
     is_view = kind == "view"
     is_ad = kind == "ad"

@@ -3,14 +3,19 @@
 ``classify_batch`` is the per-batch logic as a plain DataFrame function; the
 Structured Streaming job runs it in ``foreachBatch`` with a checkpoint, so
 offsets commit only after the batch's writes.  Every streamed row carries its
-``stream_batch_id``: a batch replayed after a failure ignores its own earlier
+``stream_batch_id`` (the stream's own id and the batch number): a batch replayed after a failure ignores its own earlier
 rows when it decides what is new, classifies every message exactly as the first
 attempt did, and its insert-only writes add nothing twice.
+
+What a batch reads doesn't grow with the history: an index of loaded ids tells new events from old ones, and facts and logs
+are compared within the dates of the batch alone.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from reelmetrics.functions.numeric import date_key, surrogate_key
 from reelmetrics.operators.warehouse import calendar
 from reelmetrics.sources.feeds import MESSAGE_SCHEMA
+from reelmetrics.sources.key_index import KeyIndex
 from reelmetrics.sources.store import TableStore
 from reelmetrics.streaming.decode import decode_messages
 
@@ -30,6 +36,10 @@ DELIVERY_ORDER = ("msg_offset", "msg_partition")
 PUBLISHING_ORDER = ("published_at", "msg_partition", "msg_offset")
 # Marks the rows that a replay of the archive restores.
 REPLAY_BATCH = -2
+EVENT_INDEX = "loaded_events"
+DEAD_LETTERS = "dead_letters"
+OUTCOMES = "stream_outcomes"
+REPLAY_OUTCOMES = "replay_outcomes"
 VIEW_FACT_COLUMNS = ["event_id", "user_id", "content_id", "device_name", "region", "date_key", "event_timestamp",
                      "event_type", "watch_seconds", "source_file"]
 AD_FACT_COLUMNS = ["ad_event_id", "user_id", "content_id", "campaign_id", "region", "date_key", "event_timestamp",
@@ -37,7 +47,7 @@ AD_FACT_COLUMNS = ["ad_event_id", "user_id", "content_id", "campaign_id", "regio
 
 
 def _known(df: DataFrame, col: str, ids: DataFrame, flag: str) -> DataFrame:
-    known = ids.select(F.col(ids.columns[0]).alias("_id")).distinct().withColumn(flag, F.lit(True))
+    known = ids.select(F.col(ids.columns[0]).alias("_id"), F.lit(True).alias(flag))
     # Missing ids match nothing; each gets a text of its own, so that they don't all meet in one task.
     missing = F.concat(F.lit("\0"), F.col("msg_offset").cast("string"))
     return (df.withColumn("_id", F.coalesce(F.col(col), missing)).join(known, on="_id", how="left").drop("_id")
@@ -75,7 +85,7 @@ def classify_batch(messages: DataFrame, dim_user: DataFrame, dim_content: DataFr
     return d.withColumn("outcome", outcome).drop("_user_ok", "_content_ok", "_campaign_ok", "_first", "_seen")
 
 
-def view_facts(classified: DataFrame, dim_user: DataFrame, batch_id: int | None = None) -> DataFrame:
+def view_facts(classified: DataFrame, dim_user: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Stream view facts from loaded view messages; device and region from the stored profile."""
     loaded = classified.where((F.col("outcome") == "loaded") & (F.col("kind") == "view"))
     users = dim_user.select("user_id", F.col("device").alias("device_name"), "region")
@@ -87,10 +97,10 @@ def view_facts(classified: DataFrame, dim_user: DataFrame, batch_id: int | None
         date_key("event_time").alias("date_key"), F.col("event_time").alias("event_timestamp"),
         "event_type", "watch_seconds", F.lit(STREAM_SOURCE).alias("source_file"),
         F.current_timestamp().alias("loaded_at"),
-        F.lit(batch_id).cast("long").alias("stream_batch_id"), "msg_offset")
+        F.lit(batch_id).cast("string").alias("stream_batch_id"), "msg_offset")
 
 
-def ad_facts(classified: DataFrame, dim_user: DataFrame, batch_id: int | None = None) -> DataFrame:
+def ad_facts(classified: DataFrame, dim_user: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Stream ad facts from loaded ad messages; flags as decoded, no click repair."""
     loaded = classified.where((F.col("outcome") == "loaded") & (F.col("kind") == "ad"))
     rows = loaded.join(dim_user.select("user_id", "region"), on="user_id", how="inner")
@@ -100,14 +110,14 @@ def ad_facts(classified: DataFrame, dim_user: DataFrame, batch_id: int | None =
         surrogate_key("campaign_id").alias("campaign_key"), surrogate_key("region").alias("geography_key"),
         date_key("event_time").alias("date_key"), F.col("event_time").alias("event_timestamp"),
         "impression", "click", F.lit(STREAM_SOURCE).alias("source_file"), F.current_timestamp().alias("loaded_at"),
-        F.lit(batch_id).cast("long").alias("stream_batch_id"), "msg_offset")
+        F.lit(batch_id).cast("string").alias("stream_batch_id"), "msg_offset")
 
 
-def dead_letters(classified: DataFrame, batch_id: int | None = None) -> DataFrame:
+def dead_letters(classified: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Messages that cannot be loaded, with the raw payload as received and the reason."""
     return classified.where(F.col("error").isNotNull()).select(
-        *MESSAGE_KEY, "payload", "error", F.current_timestamp().alias("failed_at"),
-        F.lit(batch_id).cast("long").alias("stream_batch_id"))
+        *MESSAGE_KEY, "payload", "error", "published_on", F.current_timestamp().alias("failed_at"),
+        F.lit(batch_id).cast("string").alias("stream_batch_id"))
 
 
 def new_dates(facts: list[DataFrame], dim_date: DataFrame) -> DataFrame:
@@ -119,14 +129,42 @@ def new_dates(facts: list[DataFrame], dim_date: DataFrame) -> DataFrame:
     return calendar(fresh)
 
 
-def _loaded_ids(store: TableStore, batch_id: int) -> DataFrame:
-    parts = []
-    for topic, (_, table, key) in TOPICS.items():
-        fact = store.read(table)
-        if "stream_batch_id" in fact.columns:
-            fact = fact.where(F.coalesce(F.col("stream_batch_id"), F.lit(-1)) != batch_id)
-        parts.append(fact.select(F.lit(topic).alias("topic"), F.col(key).alias("event_id")))
-    return parts[0].unionByName(parts[1])
+def event_index(store: TableStore) -> KeyIndex:
+    """The index of all event ids in the stored facts; made from them if it doesn't exist."""
+    index = KeyIndex(store, EVENT_INDEX, ["topic", "event_id"])
+    if not index.exists():
+        index.build(_fact_ids({table: store.read(table) for _, table, _ in TOPICS.values()}))
+    return index
+
+
+def _fact_ids(facts: dict[str, DataFrame]) -> DataFrame:
+    parts = [facts[table].select(F.lit(topic).alias("topic"), F.col(key).alias("event_id"), F.col("stream_batch_id").alias("load"))
+             for topic, (_, table, key) in TOPICS.items() if table in facts]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def index_loaded(store: TableStore, facts: dict[str, DataFrame]) -> None:
+    """Tells the index, if there is one, of facts that a batch job has loaded."""
+    index = KeyIndex(store, EVENT_INDEX, ["topic", "event_id"])
+    if index.exists() and any(table in facts for _, table, _ in TOPICS.values()):
+        index.add(index.missing(_fact_ids(facts)))
+
+
+def reset_stream(store: TableStore) -> None:
+    """Empties the logs of the stream, and makes the index anew from the stored facts."""
+    for name in (DEAD_LETTERS, OUTCOMES, REPLAY_OUTCOMES):
+        store.clear(name, ["published_on"])
+    if store.exists(EVENT_INDEX):
+        KeyIndex(store, EVENT_INDEX, ["topic", "event_id"]).build(_fact_ids({table: store.read(table) for _, table, _ in TOPICS.values()}))
+
+
+@dataclass
+class Added:
+    """Facts that one batch has added, and the name of the batch."""
+
+    views: DataFrame
+    ads: DataFrame
+    load: str
 
 
 class StreamLoader:
@@ -135,38 +173,48 @@ class StreamLoader:
     Tables written: ``fact_view`` and ``fact_ad`` (append, unseen ids),
     ``dim_date`` (append, unseen dates), ``dead_letters`` and
     ``stream_outcomes`` (append, unseen offsets), each batch in that order.
-    ``on_batch`` callbacks receive ``(store, added_view_facts, batch_id)`` after
+    ``on_batch`` callbacks receive ``(store, added)`` after
     the writes, to keep running aggregates current.  ``first_by`` orders the
     messages of one event, and ``log`` names the table of outcomes.
     """
 
     def __init__(self, store: TableStore, on_batch=None, first_by: tuple[str, ...] = DELIVERY_ORDER,
-                 log: str = "stream_outcomes"):
+                 log: str = OUTCOMES):
         self.store = store
         self.first_by = first_by
         self.log = log
         self.on_batch = list(on_batch or [])
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        st = self.store
+    def process(self, messages: DataFrame, batch_id: int, stream_id: str = "") -> None:
+        """Load one batch; ``stream_id`` tells the batches of different checkpoints apart."""
+        st, load = self.store, f"{stream_id}:{batch_id}"
+        # The day of publication is the same in each delivery of a message: its log entries can only lie there.
+        published_on = F.coalesce(F.to_date("published_at"), F.lit(_dt.date(1970, 1, 1)))
+        messages = messages.withColumn("published_on", published_on).persist()
+        index = event_index(st)
         dim_user, dim_content, dim_campaign = st.read("dim_user"), st.read("dim_content"), st.read("dim_campaign")
-        classified = classify_batch(messages, dim_user, dim_content, dim_campaign,
-                                    _loaded_ids(st, batch_id), self.first_by).persist()
+        loaded = index.near(decode_messages(messages).where(F.col("event_id").isNotNull()), load)
+        classified = classify_batch(messages, dim_user, dim_content, dim_campaign, loaded, self.first_by).persist()
         try:
-            views = view_facts(classified, dim_user, batch_id)
-            ads = ad_facts(classified, dim_user, batch_id)
+            views = view_facts(classified, dim_user, load)
+            ads = ad_facts(classified, dim_user, load)
             dates = new_dates([views, ads], st.read("dim_date")).withColumn("loaded_by", F.lit("stream"))
             st.insert_ignore("dim_date", dates, ["date_key"])
-            st.insert_ignore("fact_view", views, ["event_id"], partition_by=["date_key"])
-            st.insert_ignore("fact_ad", ads, ["ad_event_id"], partition_by=["date_key"])
-            st.insert_ignore("dead_letters", dead_letters(classified, batch_id), MESSAGE_KEY)
-            st.insert_ignore(self.log, classified.select(
-                *MESSAGE_KEY, "event_id", "outcome", F.lit(batch_id).cast("long").alias("stream_batch_id")), MESSAGE_KEY)
-            added = st.read("fact_view").where(F.col("stream_batch_id") == batch_id)
-            for callback in self.on_batch:
-                callback(st, added, batch_id)
+            st.insert_batch("fact_view", views, ["event_id"], "date_key")
+            st.insert_batch("fact_ad", ads, ["ad_event_id"], "date_key")
+            index.add(classified.where(F.col("outcome") == "loaded"), load)
+            st.insert_batch(DEAD_LETTERS, dead_letters(classified, load), MESSAGE_KEY, "published_on")
+            st.insert_batch(self.log, classified.select(
+                *MESSAGE_KEY, "event_id", "outcome", "published_on", F.lit(load).alias("stream_batch_id")),
+                MESSAGE_KEY, "published_on")
+            if self.on_batch:
+                stored = [st.only(st.read(table), rows, "date_key").where(F.col("stream_batch_id") == load)
+                          for table, rows in (("fact_view", views), ("fact_ad", ads))]
+                for callback in self.on_batch:
+                    callback(st, Added(*stored, load))
         finally:
             classified.unpersist()
+            messages.unpersist()
 
 
 def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
@@ -198,7 +246,12 @@ def run_stream(spark: SparkSession, stream: DataFrame, loader: StreamLoader, che
     which is how a scheduled catch-up (or a test) runs it; otherwise it runs
     until stopped.
     """
-    writer = (stream.writeStream.foreachBatch(lambda df, batch_id: loader.process(df, batch_id))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # Each checkpoint keeps the id of its stream, which stays the same when the stream goes on after a stop.
+        stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        loader.process(batch, batch_id, stream_id)
+
+    writer = (stream.writeStream.foreachBatch(load)
               .option("checkpointLocation", checkpoint).queryName(f"stream_loader_{abs(hash(checkpoint))}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -214,17 +267,17 @@ def replay_archive(store: TableStore, archive: DataFrame) -> DataFrame:
     Equal archived copies are one message. All restored rows carry one batch number, so running it again, also after a
     stop halfway, adds only what is missing.
     """
-    loader = StreamLoader(store, first_by=PUBLISHING_ORDER, log="replay_outcomes")
+    loader = StreamLoader(store, first_by=PUBLISHING_ORDER, log=REPLAY_OUTCOMES)
     loader.process(archive.dropDuplicates(MESSAGE_KEY), REPLAY_BATCH)
     failed = ~F.col("outcome").isin("loaded", "duplicate")
-    return store.read("replay_outcomes").select(
+    return store.read(REPLAY_OUTCOMES).select(
         *MESSAGE_KEY, "event_id", F.when(failed, "dead_letter").otherwise(F.col("outcome")).alias("outcome"),
         F.when(failed, F.col("outcome")).alias("error"))
 
 
 def stream_metrics(store: TableStore) -> DataFrame:
     """Per topic: messages, loaded, duplicates skipped and dead letters, from the outcome log."""
-    outcomes = store.read("stream_outcomes")
+    outcomes = store.read(OUTCOMES)
     return (outcomes.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("outcome") == "loaded").cast("long").alias("loaded"),

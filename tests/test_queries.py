@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from reelmetrics.operators import marts
 from reelmetrics.operators.warehouse import Warehouse
 from reelmetrics.plans import queries as q
-from reelmetrics.streaming import aggregates
+from reelmetrics.streaming import live_marts
 
 
 def _folder(data_root, sf="sf0.01"):
@@ -23,11 +23,9 @@ def test_sketch_counts_within_error(spark, data_root):
 
 
 def test_incremental_mart_equals_rebuild(spark, data_root):
-    def seed(store):
-        store.replace(aggregates.INCREMENTAL_WATCH, marts.mart_watch_time(Warehouse.read(store)))
     store, _ = q._streamed(spark, _folder(data_root, "sf0.001"), "incremental-test",
-                           [aggregates.update_watch_mart], before=seed)
-    inc = store.read(aggregates.INCREMENTAL_WATCH)
+                           [live_marts.update_watch_time], before=live_marts.start_watch_time)
+    inc = store.read("mart_watch_time")
     full = marts.mart_watch_time(Warehouse.read(store)).select(*inc.columns)
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
 

@@ -41,13 +41,13 @@ def test_replay_goes_on_after_a_stop_between_two_writes(spark):
             super().__init__(store, first_by=PUBLISHING_ORDER, log="replay_outcomes")
             self.store = self
 
-        def read(self, name):
-            return store.read(name)
+        def __getattr__(self, name):
+            return getattr(store, name)
 
-        def insert_ignore(self, name, *args, **kwargs):
+        def insert_batch(self, name, *args):
             if name == "dead_letters":
                 raise InterruptedError
-            return store.insert_ignore(name, *args, **kwargs)
+            store.insert_batch(name, *args)
 
     try:
         Stopped(store).process(_archive(spark).dropDuplicates(["topic", "msg_partition", "msg_offset"]), REPLAY_BATCH)
