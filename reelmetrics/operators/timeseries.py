@@ -148,11 +148,13 @@ def forecast_backtest(mart_watch_time: DataFrame, horizon: int = 7) -> DataFrame
     x = F.datediff(F.col("full_date"), F.min("full_date").over(past)).cast("double")
     days = totals.select("full_date", x.alias("x"), F.col("value").cast("double").alias("y"))
     slope = F.when(F.var_pop("x").over(past) > 0, F.covar_pop("x", "y").over(past) / F.var_pop("x").over(past)).otherwise(0.0)
-    missed = F.var_pop("y").over(past) - F.col("slope") * F.covar_pop("x", "y").over(past)
-    fits = days.withColumn("slope", slope).select(
+    lines = days.withColumn("slope", slope).select(
         F.col("full_date").alias("origin_date"), "x", "slope",
         (F.avg("y").over(past) - F.col("slope") * F.avg("x").over(past)).alias("intercept"),
-        F.when(F.count("x").over(past) > 2, F.sqrt(F.greatest(missed, F.lit(0.0)))).otherwise(0.0).alias("spread"))
+        F.collect_list(F.struct("x", "y")).over(past).alias("points"))
+    # Each day's distance from the line itself: the difference of two large variances would lose the digits of a small one.
+    missed = F.aggregate("points", F.lit(0.0), lambda sum_, p: sum_ + F.pow(p["y"] - F.col("intercept") - F.col("slope") * p["x"], 2))
+    fits = lines.withColumn("spread", F.when(F.size("points") > 2, F.sqrt(missed / F.size("points"))).otherwise(0.0)).drop("points")
     ahead = fits.withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
         "origin_date", F.date_add("origin_date", F.col("horizon_days")).alias("forecast_date"), "horizon_days", "spread",
         (F.col("intercept") + F.col("slope") * (F.col("x") + F.col("horizon_days"))).alias("predicted_watch_seconds"))

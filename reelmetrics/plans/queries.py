@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import alerts as alert_ops
-from reelmetrics.operators import approx, churn, cleaning, marts, quality, reports, sequences, sessions, timeseries
+from reelmetrics.operators import approx, churn, cleaning, funnels, marts, quality, reach, reports, sequences, sessions, timeseries
+from reelmetrics.operators.attribution import ad_attribution as attribute_ads
+from reelmetrics.operators.breaks import trend_breaks as find_breaks
+from reelmetrics.operators.intervals import rate_intervals as intervals_of
+from reelmetrics.operators.seasonal import seasonal_forecast as forecast_weekdays
+from reelmetrics.operators.survival import subscriber_survival as survival_curves
 from reelmetrics.operators.warehouse import DIMENSIONS, PUBLIC_COLUMNS, check_constraints
 from reelmetrics.plans import jobs
 from reelmetrics.plans.context import AS_OF, Pipeline
@@ -185,6 +190,32 @@ def approx_watch_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return approx.approx_watch_quantiles(Pipeline(spark, feeds_dir).warehouse.views_with_titles())
 
 
+def ad_attribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    wh = Pipeline(spark, feeds_dir).warehouse
+    return attribute_ads(wh.fact_ad, wh.fact_view)
+
+
+def audience_reach(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store a summary of viewers per date and genre, and answer all periods from it."""
+    daily = _store(spark, "audience_reach").replace("daily_viewers", reach.daily_viewers(Pipeline(spark, feeds_dir).warehouse.views_with_titles()))
+    return reach.audience_reach(daily)
+
+
+def subscriber_survival(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    wh = Pipeline(spark, feeds_dir).warehouse
+    views = stored(wh.fact_view.select("user_id", "event_timestamp"))
+    return survival_curves(wh.fact_subscription, views, wh.dim_user)
+
+
+def viewing_funnels(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    views = Pipeline(spark, feeds_dir).warehouse.fact_view
+    return funnels.viewing_funnels(stored(views.select("user_id", "content_id", "event_type", "event_timestamp", "event_id")))
+
+
+def watched_together(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return funnels.watched_together(Pipeline(spark, feeds_dir).warehouse.fact_view)
+
+
 # -- anomalies and forecast ------------------------------------------------------
 
 def engagement_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -224,6 +255,24 @@ def watch_time_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _written(spark, "watch_time_forecast", Pipeline(spark, feeds_dir).forecast)
 
 
+def seasonal_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _written(spark, "seasonal_forecast", forecast_weekdays(_mart_rows(spark, feeds_dir, "mart_watch_time")))
+
+
+def trend_breaks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return find_breaks(stored(Pipeline(spark, feeds_dir).warehouse.fact_view.select("content_id", "event_timestamp")))
+
+
+def rate_intervals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    wh = Pipeline(spark, feeds_dir).warehouse
+    return intervals_of(stored(wh.fact_ad.select("campaign_id", "user_id", "impression", "click")), wh.fact_view)
+
+
+def _mart_rows(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """A mart that several steps read, stored once."""
+    return stored(Pipeline(spark, feeds_dir).mart(name))
+
+
 def forecast_backtest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """How far the forecast made on each past day would have missed."""
     return timeseries.forecast_backtest(Pipeline(spark, feeds_dir).mart("mart_watch_time"))
