@@ -30,6 +30,7 @@ from reelmetrics.sources.feeds import Feeds, read_messages
 from reelmetrics.sources.store import TableStore
 from reelmetrics.streaming import aggregates
 from reelmetrics.streaming import live_marts as live
+from reelmetrics.streaming import live_sessions as open_sessions
 from reelmetrics.streaming.decode import STREAM_DECODE_COLUMNS, decode_messages
 from reelmetrics.streaming.loader import (AD_FACT_COLUMNS, STREAM_SOURCE, VIEW_FACT_COLUMNS, StreamLoader,
                                           message_stream, replay_archive, run_stream, stream_metrics as outcome_metrics)
@@ -626,6 +627,12 @@ def live_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return live.changes_since(before, store)
 
 
+def live_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Viewing sessions of the streamed views, stored as they end and corrected by late events."""
+    store, _ = _streamed(spark, feeds_dir, "live_sessions", [open_sessions.update_sessions])
+    return open_sessions.sessions_so_far(store)
+
+
 def event_publisher(spark: SparkSession, feeds_dir: str) -> DataFrame:
     p = Pipeline(spark, feeds_dir)
     store = _store(spark, "event_publisher")
