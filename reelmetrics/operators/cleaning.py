@@ -60,8 +60,11 @@ def flag_first_lines(raw: DataFrame, key: str) -> DataFrame:
 
 
 def flag_known(df: DataFrame, col: str, parent_ids: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``col`` is one of ``parent_ids`` (exact text; null never matches)."""
-    known = parent_ids.select(F.col(parent_ids.columns[0]).alias(col)).distinct().withColumn(flag, F.lit(True))
+    """Add boolean ``flag``: ``col`` is one of ``parent_ids`` (exact text; null never matches), which are unique.
+
+    Nothing aggregates before the join, so Spark can split the partition of a hot user or title between tasks.
+    """
+    known = parent_ids.select(F.col(parent_ids.columns[0]).alias(col), F.lit(True).alias(flag))
     return (df.join(known, on=col, how="left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 

@@ -80,11 +80,8 @@ def data_quality_checks(wh: Warehouse, run_log: DataFrame | None, dead_letters:
         _check("pipeline failures (24h)", "pipeline", failures, "0", failure_status),
         _check("stream dead-letter events", "streaming", dead, "0", dead_status),
     ]
-    parts = [v.select(*r) for r in rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One row of measures makes all checks, so each table is read once.
+    return v.select(F.inline(F.array(*(F.struct(*r) for r in rows))))
 
 
 def quality_summary(checks: DataFrame) -> DataFrame:

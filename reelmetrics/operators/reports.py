@@ -303,9 +303,16 @@ def cohort_retention(fact_view: DataFrame) -> DataFrame:
 
 
 def ad_frequency(fact_ad: DataFrame) -> DataFrame:
-    """Click-through rate of each campaign's first, second, ... impression on a user."""
-    seen = Window.partitionBy("campaign_id", "user_id").orderBy("event_timestamp", "ad_event_id")
-    shown = fact_ad.where("impression = 1").select("campaign_id", "click", F.row_number().over(seen).alias("exposure"))
+    """Click-through rate of each campaign's first, second, ... impression on a user.
+
+    Impressions are numbered within each day, from where the days before have ended; so no user's history is sorted whole.
+    """
+    key = ["campaign_id", "user_id"]
+    rows = fact_ad.where("impression = 1").select(*key, "click", "event_timestamp", "ad_event_id", F.to_date("event_timestamp").alias("day"))
+    before = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy(*key, "day").agg(F.count(F.lit(1)).alias("n")).select(*key, "day", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    seen = F.row_number().over(Window.partitionBy(*key, "day").orderBy("event_timestamp", "ad_event_id"))
+    shown = rows.withColumn("seen", seen).join(earlier, [*key, "day"]).select("campaign_id", "click", (F.col("seen") + F.col("earlier")).cast("int").alias("exposure"))
     counts = shown.groupBy("campaign_id", "exposure").agg(
         F.count(F.lit(1)).alias("users"), F.count_if(F.col("click") == 1).cast("long").alias("clicks"))
     return counts.select("campaign_id", "exposure", "users", "clicks", ratio_half_up("clicks", "users", 4).alias("ctr"))

@@ -246,8 +246,8 @@ MAX_LENGTHS = [
 def check_constraints(wh: Warehouse) -> DataFrame:
     """Violations of not-null, unique, foreign-key and length constraints, one row per check.
 
-    Checks on one table share a single aggregate scan; foreign keys are anti
-    joins on the distinct fact keys, which combine map-side before the shuffle.
+    Checks on one table share a single aggregate scan. All foreign keys of a fact share another one: its distinct keys,
+    which combine map-side before the shuffle, are looked for in all their dimensions by one anti join.
     """
     tables = wh.tables()
     per_table: dict[str, list[tuple[str, str, object]]] = {}
@@ -263,14 +263,18 @@ def check_constraints(wh: Warehouse) -> DataFrame:
         stack = ", ".join(f"'{kind}', '{col}', c{i}" for i, (kind, col, _) in enumerate(checks))
         parts.append(wide.selectExpr(f"'{table}' AS table_name",
                                      f"stack({len(checks)}, {stack}) AS (constraint_type, column_name, violations)"))
-    for table, col, dim in FOREIGN_KEYS:
-        keys = tables[table].select(F.col(col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        dim_keys = tables[dim].select(F.col(DIMENSION_KEY[dim]).alias("_k"))
-        missing_keys = keys.join(dim_keys, on="_k", how="left_anti")
-        rows = tables[table].select(F.col(col).alias("_k")).join(missing_keys, on="_k", how="left_semi")
-        parts.append(rows.agg(F.count(F.lit(1)).alias("violations")).selectExpr(
-            f"'{table}' AS table_name", "'foreign_key' AS constraint_type", f"'{col}' AS column_name",
-            "violations"))
+    for table in dict.fromkeys(table for table, _, _ in FOREIGN_KEYS):
+        keys = {col: dim for fact, col, dim in FOREIGN_KEYS if fact == table}
+        pairs = ", ".join(f"'{col}', CAST({col} AS BIGINT)" for col in keys)
+        used = tables[table].selectExpr(f"stack({len(keys)}, {pairs}) AS (column_name, k)").where("k is not null").groupBy("column_name", "k").agg(F.count(F.lit(1)).alias("n"))
+        held = None
+        for col, dim in keys.items():
+            part = tables[dim].select(F.lit(col).alias("column_name"), F.col(DIMENSION_KEY[dim]).cast("long").alias("k"))
+            held = part if held is None else held.unionByName(part)
+        missing = used.join(held, on=["column_name", "k"], how="left_anti")
+        wide = missing.agg(*[F.coalesce(F.sum(F.when(F.col("column_name") == col, F.col("n"))), F.lit(0)).alias(f"c{i}") for i, col in enumerate(keys)])
+        stack = ", ".join(f"'foreign_key', '{col}', c{i}" for i, col in enumerate(keys))
+        parts.append(wide.selectExpr(f"'{table}' AS table_name", f"stack({len(keys)}, {stack}) AS (constraint_type, column_name, violations)"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -73,33 +73,33 @@ def _path(root: str, name: str, fmt: str) -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
 
 
-def read_feed(spark: SparkSession, root: str, feed: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, root: str, feed: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Read one raw feed with its fixed schema.
 
     ``fmt`` 'parquet' reads ``<root>/<feed>.parquet``; 'csv' reads the headered
-    files of the export folder ``<root>/<feed>``.
+    files of the export folder ``<root>/<feed>``, where cells may hold ``line_breaks``.
     """
     if fmt == "csv":
-        return read_csv_export(spark, _path(root, feed, fmt), FEED_COLUMNS[feed])
+        return read_csv_export(spark, _path(root, feed, fmt), FEED_COLUMNS[feed], line_breaks)
     return spark.read.schema(feed_schema(feed)).parquet(_path(root, feed, fmt))
 
 
-def read_csv_export(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+def read_csv_export(spark: SparkSession, folder: str, columns: list[str], line_breaks: bool = True) -> DataFrame:
     """The text ``columns`` of headered CSV files, with ``line_no``.
 
-    Files without a ``line_no`` column are numbered by file name, then place in the file. Quoted cells may hold
-    line breaks, so a file is read by one task; a large export should come in many files. Each file's number of
-    rows gives the first number of the next, so that no sort of the lines is needed.
+    Files without a ``line_no`` column are numbered by file name, then place in the file. Where quoted cells may hold
+    ``line_breaks``, a file is read by one task; without them, many tasks share a large file. The number of rows in each
+    piece of a file gives the first number of the next, so that no sort of the lines is needed.
     """
-    lines = spark.read.options(header=True, multiLine=True, escape='"').csv(folder)
+    lines = spark.read.options(header=True, multiLine=line_breaks, escape='"').csv(folder)
     if "line_no" in lines.columns:
         return lines.select(*columns, F.col("line_no").cast("long"))
-    placed = stored(lines.select(*columns, F.col("_metadata.file_name").alias("_file"),
+    placed = stored(lines.select(*columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_piece"),
                                  F.monotonically_increasing_id().alias("_at")))
-    files = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_start"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = files.select("_file", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start") + 1).alias("_shift"))
-    return placed.join(shifts, "_file").select(*columns, (F.col("_at") + F.col("_shift")).alias("line_no"))
+    pieces = placed.groupBy("_file", "_piece").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_start"))
+    earlier = Window.orderBy("_file", "_piece").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.select("_file", "_piece", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start") + 1).alias("_shift"))
+    return placed.join(shifts, ["_file", "_piece"]).select(*columns, (F.col("_at") + F.col("_shift")).alias("line_no"))
 
 
 def read_messages(spark: SparkSession, root: str, name: str = "feed_messages") -> DataFrame:
@@ -127,8 +127,8 @@ class Feeds:
     support: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Feeds":
-        return cls(*(read_feed(spark, root, f, fmt) for f in FEED_COLUMNS))
+    def read(cls, spark: SparkSession, root: str, fmt: str = "parquet", line_breaks: bool = True) -> "Feeds":
+        return cls(*(read_feed(spark, root, f, fmt, line_breaks) for f in FEED_COLUMNS))
 
     def by_name(self) -> dict[str, DataFrame]:
         return dict(zip(FEED_COLUMNS, (self.users, self.content, self.views, self.ads,

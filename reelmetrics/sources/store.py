@@ -5,7 +5,8 @@ Two write disciplines:
 * ``insert_ignore`` appends only rows whose business key is not stored yet
   (first write wins, a replayed load adds nothing);
 * ``replace`` writes a complete new version beside the old one and makes it
-  current, so a table can be rebuilt from a plan that still reads it.
+  current, so a table can be rebuilt from a plan that still reads it.  Versions
+  that the same store object has written and replaced go after ``keep_replaced_s`` seconds.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ def _gathered(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_replaced_s: float = 24 * 3600):
         self.spark = spark
+        self.keep_replaced_s = keep_replaced_s
+        self._written: dict[str, list[str]] = {}  # own versions of each table, oldest first
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
@@ -95,8 +98,19 @@ class TableStore:
             self._keep_columns(df, f"{self.path(name)}/{version}")
             writer = _gathered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
         writer.parquet(f"{self.path(name)}/{version}")
+        self._remove_replaced(name, version)
         return self.read(name)
 
+    def _remove_replaced(self, name: str, version: str) -> None:
+        """Remove own versions that were replaced long enough ago; ``version`` is complete and now the current one."""
+        written = self._written.setdefault(name, [])
+        written.append(version)
+        # A version was replaced when the next one was made.
+        while len(written) > 1 and time.time_ns() - int(written[1][len(_VERSION_PREFIX):]) >= self.keep_replaced_s * 1e9:
+            folder = f"{self.path(name)}/{written.pop(0)}"
+            for old in (folder, self._columns_of(folder)):
+                self._fs.delete(self._path_cls(old), True)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add all rows of ``df`` to the current version of ``name``."""
         writer = df.write.mode("append")

@@ -5,9 +5,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from helpers import feeds
 from reelmetrics.functions.parse import flag_from_double, parse_number
 from reelmetrics.functions.scores import digit_score
-from reelmetrics.operators import reports, timeseries
+from reelmetrics.operators import cleaning, reports, timeseries
+from reelmetrics.operators.approx import approx_watch_quantiles
+from reelmetrics.operators.quality import recent_runs
 from reelmetrics.sources.feeds import MESSAGE_SCHEMA
 from reelmetrics.sources.store import TableStore
 from reelmetrics.streaming.loader import StreamLoader, stream_metrics
@@ -74,3 +77,40 @@ def test_cohorts_and_ad_frequency(spark):
     table = spark.createDataFrame(ads, "ad_event_id string, user_id string, impression int, click int").select(
         "*", F.lit("CMP-1").alias("campaign_id"), F.lit(monday).alias("event_timestamp"))
     assert sorted(tuple(r)[1:4] for r in reports.ad_frequency(table).collect()) == [(1, 2, 0), (2, 1, 1)]
+
+
+def test_replaced_versions_go_after_their_time(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    other = TableStore(spark, root)
+    other.replace("t", spark.range(1))
+    store = TableStore(spark, root, keep_replaced_s=0)
+    for n in (2, 3, 4):
+        store.replace("t", spark.range(n).withColumn("v", F.lit(1)), ["id"])
+    assert store.read("t").count() == 4
+    assert len(store._versions("t")) == 2  # what another run has written stays
+    assert len(TableStore(spark, root)._versions("t")) == 2
+
+
+def test_quantiles_and_ad_anomalies_and_audit_columns(spark):
+    rows = [("A", float(k)) for k in range(1001)] + [("B", 7.0)]
+    found = {r.genre: r for r in approx_watch_quantiles(spark.createDataFrame(rows, "genre string, watch_seconds double")).collect()}
+    assert found["A"].n == 1001 and abs(found["A"].p50 - 500) < 25 and abs(found["A"].p90 - 900) < 25 and found["B"].p99 == 7.0
+
+    day = dt.date(2026, 1, 1)
+    ads = [("CMP-1", day + dt.timedelta(d), 1000, 1000, 10 + d % 2 if d < 9 else 400) for d in range(10)]
+    mart = spark.createDataFrame(ads, "campaign_id string, full_date date, ad_opportunities long, impressions long, clicks long").select(
+        "*", (F.col("impressions") / F.col("ad_opportunities")).cast("decimal(10,4)").alias("ad_fill_rate"),
+        (F.col("clicks") / F.col("impressions")).cast("decimal(10,4)").alias("ctr"))
+    flagged = timeseries.ad_anomalies(mart).collect()
+    assert [r.detected_date for r in flagged] == [day + dt.timedelta(9)]
+
+    at = dt.datetime(2026, 1, 2, 3, 4, 5)
+    raw = feeds(spark, users_raw=[("U1", "Free", "North", "TV", 1)])
+    user = cleaning.clean_table(cleaning.annotate_all(raw).tables["users_raw"], "users_raw", at).first()
+    assert (user.source_file, user.ingested_at) == ("users_raw", at)
+
+
+def test_recent_runs_are_the_latest_by_id(spark):
+    log = spark.createDataFrame([(k * 7 % 30, "d", f"t{k}", "success", None, dt.datetime(2026, 1, 1)) for k in range(30)],
+                                "id long, dag_id string, task_id string, status string, message string, logged_at timestamp")
+    assert [(r.position, r.id) for r in recent_runs(log).collect()] == [(k + 1, 29 - k) for k in range(10)]
