@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from reelmetrics.llm.components import connected_components
 from reelmetrics.llm.rows import WordHashes, as_signed, map_columns, mix, shingles
-from reelmetrics.session import cut
+from reelmetrics.session import cut, stored
 
 BANDS, ROWS = 24, 5  # at 80 % similarity, one pair in 14,000 agrees in no band
 _PLACES = BANDS * ROWS
@@ -189,7 +189,18 @@ def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, id_col
 
 
 def drop_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without those that a document of a smaller id stands for; rows without an id stay."""
-    groups = group_near_duplicates(docs, least_similarity, id_column, text_column)
-    others = groups.where(F.col(id_column) != F.col("group_id")).select(id_column).distinct()
-    return docs.join(others, id_column, "left_anti").select(*docs.columns)
+    """One document of each group: the one with the least id, and of its repeated rows one.
+
+    Documents without an id only stand for a group in which no document has one. Ids are whole numbers.
+    """
+    text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
+    # A missing id is made from the text, above all usual ids.
+    made = F.xxhash64(text).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    keyed = docs.select("*", F.coalesce(F.col(id_column).cast("long"), made).alias("_key"))
+    groups = group_near_duplicates(keyed.select("_key", F.col(text_column).alias("_text")), least_similarity, "_key", "_text")
+    kept = keyed.join(groups.where("_key <> group_id").select("_key").distinct(), "_key", "left_anti")
+    # Only texts of repeated keys are shuffled, and those are few.
+    repeated = stored(groups.where("_key = group_id").groupBy("_key").count().where("count > 1").select("_key"))
+    single = kept.join(repeated, "_key", "left_anti").select(*docs.columns)
+    again = kept.join(repeated, "_key", "left_semi").withColumn("_digest", F.md5(text)).dropDuplicates(["_key", "_digest"])
+    return single.unionByName(again.select(*docs.columns))

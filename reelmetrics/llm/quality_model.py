@@ -46,7 +46,7 @@ def _features(text: str | None, metadata: tuple, hashes: WordHashes) -> tuple[np
 
 def train_quality_model(docs: DataFrame, text_column: str, label_column: str, metadata_columns: tuple[str, ...] = (),
                         id_column: str = "doc_id", most_rows: int = 20_000, factors: int = 4, steps: int = 60, seed: int = 11) -> FactorisationMachine:
-    """Learns from at most about ``most_rows`` labelled rows, chosen by a hash of their id."""
+    """Learns from at most about ``most_rows`` labelled rows, chosen by a hash of their id. Without any, all scores are 0.5."""
     size = WORD_SLOTS + STRUCTURE_STEPS * (_STRUCTURES + len(metadata_columns))
 
     def encode(rows):
@@ -59,6 +59,8 @@ def train_quality_model(docs: DataFrame, text_column: str, label_column: str, me
                           [label_column, text_column, *metadata_columns],
                           T._parse_datatype_string("label double, slots array<int>, values array<double>"), encode)
     rows = cut(encoded.select("label", vector(size, "slots", "values").alias("features")))
+    if rows.isEmpty():
+        return FactorisationMachine(0.0, np.zeros(size), np.zeros((size, factors)))
     learner = FMClassifier(factorSize=factors, maxIter=steps, stepSize=0.1, regParam=1e-4, initStd=0.01, tol=1e-5, seed=seed)
     model = learner.fit(rows)
     return FactorisationMachine(float(model.intercept), model.linear.toArray(), model.factors.toArray())

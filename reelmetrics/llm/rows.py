@@ -76,15 +76,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_codes(text: str | None, hashes: WordHashes) -> np.ndarray:
+    """Hashes of the lower-cased words."""
+    words = WORD.findall((text or "").lower())
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+
+
 def shingles(text: str | None, hashes: WordHashes, size: int = 5) -> np.ndarray:
     """Hashes of all runs of ``size`` lower-cased words in their order; a shorter text is one run, no words are none."""
-    words = WORD.findall((text or "").lower())
-    if not words:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    n = max(1, len(words) - size + 1)
+    return runs(word_codes(text, hashes), size)
+
+
+def runs(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, given by their hashes."""
+    if not len(codes):
+        return codes
+    n = max(1, len(codes) - size + 1)
     out = np.zeros(n, np.uint64)
-    for k in range(min(size, len(words))):
+    for k in range(min(size, len(codes))):
         out = mix(out * np.uint64(0x100000001B3) + codes[k:k + n])
     return out
 
