@@ -27,9 +27,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    leaks = find_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents that hold a benchmark item; they are known by their text, as an id may be missing."""
+    keyed = docs.withColumn("_digest", F.md5(F.col("text").cast("binary")))
+    leaks = find_contaminated(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column="_digest")
+    return keyed.join(leaks.select("_digest").distinct(), "_digest", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
