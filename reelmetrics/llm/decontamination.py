@@ -2,8 +2,8 @@
 
 A document is compared through windows as long as the item. Each window and item has a SimHash fingerprint of its
 five-word shingles, and an index over blocks of its bits fetches the items for each window: of two fingerprints that differ
-in at most 27 of 128 bits, at least one of seven blocks differs in three at most. Items are filed under each value a single
-bit away, and windows ask for all values two bits away, so every such pair meets; of unrelated pairs, about one in 35 does.
+in at most 27 of 128 bits, at least one of seven blocks differs in three at most. Items are filed under all values up to two
+bits away, and windows ask for those a single bit away, so every such pair meets; of unrelated pairs, about one in 35 does.
 Pairs found are then compared shingle by shingle.
 """
 
@@ -25,7 +25,7 @@ BITS, RADIUS = 128, 27
 _BLOCKS = np.array_split(np.arange(BITS), RADIUS // 4 + 1)  # of which one differs in three bits at most
 _FILTER_BITS = 22
 _STEP = 50_000  # windows of a text whose fingerprints are held at a time
-MOST_ITEM_CHARS = 5_000_000  # of benchmark text that a pass over the documents holds in memory
+MOST_ITEM_CHARS = 2_000_000  # of benchmark text that a pass over the documents holds in memory
 _SECOND_HALF = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,13 +39,20 @@ def _fingerprints(votes: np.ndarray) -> np.ndarray:
     return (votes > 0).astype(np.uint8)
 
 
+def _flips(length: int, most: int) -> np.ndarray:
+    """All values of ``length`` bits with at most ``most`` ones."""
+    return np.array([sum(1 << k for k in ones) for n in range(most + 1) for ones in combinations(range(length), n)])
+
+
+_NEAR = {most: [_flips(len(bits), most) for bits in _BLOCKS] for most in (1, 2)}
+
+
 def _filed(prints: np.ndarray, most: int) -> np.ndarray:
-    """For each fingerprint the values of its blocks, and all values that differ from them in up to ``most`` bits."""
+    """For each fingerprint the values of its blocks, and all values that differ from them in up to ``most`` (1 or 2) bits."""
     out = []
     for number, bits in enumerate(_BLOCKS):
-        flips = [sum(1 << k for k in chosen) for n in range(most + 1) for chosen in combinations(range(len(bits)), n)]
         values = prints[:, bits].astype(np.int64) @ (1 << np.arange(len(bits)))
-        out.append((values[:, None] ^ np.array(flips)) | number << 32)
+        out.append((values[:, None] ^ _NEAR[most][number]) | number << 32)
     return np.hstack(out)
 
 
@@ -75,9 +82,9 @@ class BenchmarkIndex:
         for size in sorted({len(codes) for _, codes in self.items}):
             members = np.array([k for k, (_, codes) in enumerate(self.items) if len(codes) == size])
             prints = _fingerprints(np.stack([_signs(self.items[k][1]).sum(axis=0) for k in members]))
-            filed = _filed(prints, 1)
+            filed = _filed(prints, 2)
             order = np.argsort(filed, axis=None)
-            self.sizes[size] = members, prints, filed.ravel()[order], order // filed.shape[1]
+            self.sizes[size] = members, prints, filed.ravel()[order], (order // filed.shape[1]).astype(np.int32)
 
     def _is_known(self, codes: np.ndarray) -> np.ndarray:
         return self.known[np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)] == codes
@@ -85,10 +92,10 @@ class BenchmarkIndex:
     def candidates(self, size: int, windows: np.ndarray) -> np.ndarray:
         """Pairs of a window and an item of ``size`` shingles that the index brings together."""
         _, prints, values, owners = self.sizes[size]
-        asked = _filed(windows, 2)
-        first, last = (np.searchsorted(values, asked.ravel(), side) for side in ("left", "right"))
-        hits = np.flatnonzero(last > first)
-        counts = (last - first)[hits]
+        asked = _filed(windows, 1)
+        first = np.searchsorted(values, asked.ravel())
+        hits = np.flatnonzero(values[np.minimum(first, len(values) - 1)] == asked.ravel())
+        counts = np.searchsorted(values, asked.ravel()[hits], "right") - first[hits]
         places = np.repeat(first[hits] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         pairs = np.unique(np.repeat(hits // asked.shape[1], counts) * len(prints) + owners[places])
         return np.stack(np.divmod(pairs, len(prints)), axis=1)
