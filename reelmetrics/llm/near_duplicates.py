@@ -1,9 +1,9 @@
 """Near duplicates: documents whose five-word shingles, counted as often as they occur, are at least 80 % the same.
 
 BagMinHash signatures agree in each place with the probability of the weighted Jaccard similarity. Texts that agree in
-some band of places are candidates for each other. Candidates that hang together are compared shingle by shingle, large
-sets of them block against block, and only the links that join two groups are kept, so copies are never spelled out as
-pairs.
+some band of places are candidates for each other. Candidates are compared shingle by shingle, large sets of them block
+against block, and only verified links join groups. Only links between two groups are kept, so copies are never spelled
+out as pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from reelmetrics.llm.components import connected_components
 from reelmetrics.llm.rows import WordHashes, as_signed, map_columns, mix, shingles
-from reelmetrics.session import cut, stored
+from reelmetrics.session import stored
 
 BANDS, ROWS = 24, 5  # at 80 % similarity, one pair in 14,000 agrees in no band
 _PLACES = BANDS * ROWS
@@ -110,82 +110,123 @@ def _elements(text: str, hashes: WordHashes) -> np.ndarray:
 
 
 def joining_links(left: list[tuple], right: list[tuple], least: float) -> list[tuple]:
-    """Links (a, b) that join up all members whose similarity reaches ``least``, one fewer than each group's members.
+    """Links (a, b) between members of ``left`` and of ``right`` whose similarity reaches ``least``.
 
-    Members are (id, elements). Those of ``left`` are compared with those of ``right``, or, without any, with each other.
+    Members are (node, group, elements). Members of one group hang together already, so links within it are left out, as
+    are those between groups that an earlier link has joined.
     """
-    members = left + right
-    codes, inverse, counts = np.unique(np.concatenate([e for _, e in members]), return_inverse=True, return_counts=True)
-    sizes = np.array([len(e) for _, e in members])
+    sizes = np.array([len(e) for *_, e in left + right])
+    _, codes, counts = np.unique(np.concatenate([e for *_, e in left + right]), return_inverse=True, return_counts=True)
     ends = np.cumsum(sizes)
-    shared = counts[inverse] > 1
-    owner = np.repeat(np.arange(len(members)), sizes)[shared]
-    inverse = inverse[shared]
-    group = np.arange(len(members))
-    others = slice(np.searchsorted(owner, len(left)) if right else 0, None)
-    links, mark = [], np.zeros(len(codes), bool)
-    for one in range(len(left)):
-        own = inverse[np.searchsorted(owner, one):np.searchsorted(owner, one + 1)]
-        if not len(own):
-            continue
+    theirs = codes[ends[len(left) - 1]:]
+    owner, shared = np.repeat(np.arange(len(right)), sizes[len(left):]), counts[theirs] > 1
+    owner, theirs = owner[shared], theirs[shared]
+    group = np.unique([g for _, g, _ in left + right], return_inverse=True)[1]
+    links, mark = [], np.zeros(len(counts), bool)
+    for one, (node, *_) in enumerate(left):
+        own = codes[ends[one] - sizes[one]:ends[one]]
         mark[own] = True
-        both = np.bincount(owner[others][mark[inverse[others]]], minlength=len(members))
+        both = np.bincount(owner[mark[theirs]], minlength=len(right))
         mark[own] = False
-        near = np.flatnonzero((both >= least * (sizes + sizes[one] - both) - 1e-9) & (both > 0))
+        near = np.flatnonzero((both >= least * (sizes[len(left):] + sizes[one] - both) - 1e-9) & (both > 0))
         for other in near:
-            if group[other] != group[one]:
-                group[group == group[other]] = group[one]
-                links.append((members[one][0], members[other][0]))
+            if group[len(left) + other] != group[one]:
+                group[group == group[len(left) + other]] = group[one]
+                links.append((node, right[other][0]))
     return links
 
 
-def _verified_links(docs: DataFrame, candidates: DataFrame, least: float, id_column: str, text_column: str) -> DataFrame:
-    """Links between candidates (node, cluster, size) of the same cluster whose texts are similar."""
-    blocks = candidates.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = candidates.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = docs.select(F.col(id_column).alias("node"), F.col(text_column).alias("text")).join(placed, "node")
-    # Each block meets each other one, and itself, in a task of their own.
-    meets = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "text")
+def _similar(docs: DataFrame, texts: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) found when the asking members (set, node, group, asks) of each set are compared with all its members.
+
+    Large sets are cut into blocks of askers and blocks of members; each two of them meet in a task of their own.
+    """
+    sized = members.join(texts.select("node", "id", "digest", "size"), "node")
+    blocks = lambda size: F.ceil(F.greatest(F.sum(size), F.lit(1)) / BLOCK_SHINGLES).cast("int")
+    cut_up = sized.groupBy("set").agg(blocks(F.when(F.col("asks"), F.col("size")).otherwise(0)).alias("rows"), blocks("size").alias("columns"))
+    own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    placed = sized.join(cut_up, "set").withColumn("row", F.when(F.col("asks"), own("rows"))).withColumn("column", own("columns"))
+    cells = lambda count, cell: F.transform(F.sequence(F.lit(0), F.col(count) - 1), cell)
+    as_member = cells("rows", lambda i: F.struct(i.alias("i"), F.col("column").alias("j")))
+    as_asker = F.when(F.col("asks"), cells("columns", lambda j: F.struct(F.col("row").alias("i"), j.alias("j"))))
+    meeting = placed.select("id", "digest", "set", "node", "group", "row", "column",
+                            F.array_union(as_member, F.coalesce(as_asker, F.array().cast("array<struct<i:int,j:int>>"))).alias("cells"))
+    together = docs.join(meeting, ["id", "digest"]).withColumn("cell", F.explode("cells")).select(
+        "set", "cell.i", "cell.j", "row", "column", "node", "group", "text")
 
     def compare(rows):
         hashes = WordHashes()
-        for (_, i, j), members in groupby(rows, key=lambda r: r[:3]):
-            sides, seen = {i: [], j: []}, set()
-            for *_, block, node, text in members:
-                if node not in seen:
-                    seen.add(node)
-                    sides[block].append((node, _elements(text, hashes)))
-            if len(seen) > 1 and sides[i]:
-                yield from joining_links(sides[i], sides[j] if i != j else [], least)
-
-    kind = docs.schema[id_column].dataType
-    together = meets.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
-    return map_columns(together, together.columns, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]), compare)
+        for (_, i, j), found in groupby(rows, key=lambda r: r[:3]):
+            left, right, seen = [], [], set()
+            for *_, row, column, node, group, text in found:
+                if node in seen:  # a repeated row
+                    continue
+                seen.add(node)
+                member = node, group, _elements(text, hashes)
+                if row == i:
+                    left.append(member)
+                if column == j:
+                    right.append(member)
+            if left and right:
+                yield from joining_links(left, right, least)
+
+    sorted_cells = together.repartition("set", "i", "j").sortWithinPartitions("set", "i", "j")
+    return map_columns(sorted_cells, together.columns, T._parse_datatype_string("a long, b long"), compare)
+
+
+def _undecided(banded: DataFrame) -> DataFrame:
+    """Members (set, node, group, asks) of the bands whose texts (node, band, star, group) are still in several groups.
+
+    All texts outside a band's largest group ask; bands with the same texts are one set. Two texts that were compared as
+    a star already are no set.
+    """
+    groups = banded.groupBy("band", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("code"), F.min("node").alias("first"),
+        F.max(F.struct("node", "star")).alias("last"))
+    sets = groups.groupBy("band").agg(
+        F.max(F.struct("n", "group"))["group"].alias("home"), F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"),
+        F.bit_xor("code").alias("code"), F.min("first").alias("first"), F.max("last").alias("last"))
+    open_sets = sets.where((F.col("groups") > 1) & ((F.col("n") > 2) | (F.col("last.star") != F.col("first"))))
+    once = open_sets.groupBy("n", "code", "first", "last.node").agg(F.min(F.struct("band", "home")).alias("set")).select("set.*")
+    return banded.join(once, "band").select(F.col("band").alias("set"), "node", "group", (F.col("group") != F.col("home")).alias("asks"))
 
 
 def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's id and ``group_id``, the least id of the documents that it hangs together with.
 
     Equal texts are one group, the empty one included, and null counts as empty. A text of one to four words has one
-    shingle. Rows that share an id come back as often as they do in ``docs``, and join their texts' groups; rows without
+    shingle. Rows that share an id come back as often as they do in ``docs``, each in its own text's group; rows without
     an id have no group.
+
+    Each text is first compared with one other, the one that stands for most of its bands. That joins most copies. Then
+    only bands that still hold several groups are compared text by text.
     """
-    signed = cut(_signed(docs, id_column, text_column))
+    signed = stored(_signed(docs, id_column, text_column))
     # One row for each text stands for all its copies.
     first = signed.groupBy("digest").agg(F.min(F.struct("id", "size", "bands")).alias("of")).select("digest", "of.*")
-    texts = cut(first.withColumnRenamed("id", "node"))
-    banded = texts.select("node", F.explode("bands").alias("band"))
-    met = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    hints = banded.join(met.select("band", "least"), "band").where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b"))
-    clusters = connected_components(hints).withColumnRenamed("component", "cluster")
-    candidates = texts.select("node", "size").join(clusters, "node")
-    links = _verified_links(docs, candidates, least_similarity, id_column, text_column)
-    groups = connected_components(links)
-    named = texts.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("group_id"))
-    found = signed.select("id", "digest").join(named, "digest").select(F.col("id").alias(id_column), "group_id")
+    texts = stored(first.withColumn("node", F.monotonically_increasing_id()))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    keyed = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(text.cast("binary"))).alias("digest"), text.alias("text"))
+
+    every = texts.select("node", F.explode("bands").alias("band"))
+    met = every.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    banded = stored(every.join(met.select("band", "least"), "band"))
+    shared = banded.groupBy("node", "least").agg(F.count(F.lit(1)).alias("bands"))
+    stars = stored(shared.groupBy("node").agg(F.max_by("least", F.struct("bands", -F.col("least"))).alias("star")))
+    rays = stars.where("node <> star")
+    members = rays.select(F.col("star").alias("set"), "node", F.col("node").alias("group"), F.lit(False).alias("asks")).unionByName(
+        rays.select(F.col("star").alias("set")).distinct().select("set", F.col("set").alias("node"), F.col("set").alias("group"), F.lit(True).alias("asks")))
+    joined = connected_components(_similar(keyed, texts, members, least_similarity))
+
+    grouped = stars.join(joined, "node", "left").select("node", "star", F.coalesce("component", "node").alias("group"))
+    rest = _similar(keyed, texts, _undecided(banded.select("node", "band").join(grouped, "node")), least_similarity)
+    groups = connected_components(rest.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+    named = texts.select("digest", "id", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    least_ids = named.groupBy("group").agg(F.min("id").alias("group_id"))
+    found = signed.select("id", "digest").join(named.select("digest", "group"), "digest").join(least_ids, "group")
     nameless = docs.where(F.col(id_column).isNull()).select(id_column, F.col(id_column).alias("group_id"))
-    return found.unionByName(nameless)
+    return found.select(F.col("id").alias(id_column), "group_id").unionByName(nameless)
 
 
 def drop_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -4,9 +4,9 @@ import collections
 import random
 
 from corpus_pipeline import drop_benchmark_leaks
-from reelmetrics.llm import decontamination
+from reelmetrics.llm import decontamination, near_duplicates
 from reelmetrics.llm.decontamination import BenchmarkIndex, find_contaminated
-from reelmetrics.llm.near_duplicates import drop_near_duplicates
+from reelmetrics.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from reelmetrics.llm.quality_model import score_quality, train_quality_model
 from reelmetrics.llm.rows import WordHashes, word_codes
 from test_corpus_operators import DOCS, docs, words
@@ -77,3 +77,32 @@ def test_quality_without_labels_is_even(spark):
     table = docs(spark, ["some text", None])
     model = train_quality_model(table.withColumn("quality", table.n_chars.cast("int")).limit(0), "text", "quality")
     assert [r.score for r in score_quality(table, model, "text").collect()] == [0.5, 0.5]
+
+
+def test_a_chain_of_loosely_similar_texts_costs_in_proportion_to_its_length(spark, monkeypatch):
+    """Neighbours share 60 % of their words, so all texts hang together as candidates, but none are near duplicates."""
+    compared = spark.sparkContext.accumulator(0)
+    plain = near_duplicates._elements
+
+    def counting(text, hashes):
+        compared.add(1)
+        return plain(text, hashes)
+
+    monkeypatch.setattr(near_duplicates, "_elements", counting)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1_000)
+    work = []
+    for length in (100, 400):
+        stream = words(length, 100 * length + 200)
+        texts = [" ".join(stream[k * 50:k * 50 + 200]) for k in range(length)]
+        before = compared.value
+        groups = group_near_duplicates(docs(spark, texts)).collect()
+        assert all(r.doc_id == r.group_id for r in groups) and len(groups) == length
+        work.append(compared.value - before)
+    assert 0 < work[1] < 6 * work[0]
+
+
+def test_different_texts_under_one_id_stay_apart(spark):
+    one, two = " ".join(words(1, 50)), " ".join(words(2, 50))
+    table = spark.createDataFrame([(5, one), (5, two), (3, one), (8, two)], "doc_id long, text string")
+    found = sorted(tuple(r) for r in group_near_duplicates(table).collect())
+    assert found == [(3, 3), (5, 3), (5, 5), (8, 5)]
