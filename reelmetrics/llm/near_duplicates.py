@@ -224,7 +224,7 @@ def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, id_col
 
     named = texts.select("digest", "id", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least_ids = named.groupBy("group").agg(F.min("id").alias("group_id"))
-    found = signed.select("id", "digest").join(named.select("digest", "group"), "digest").join(least_ids, "group")
+    found = signed.select("id", "digest").join(named.join(least_ids, "group").select("digest", "group_id"), "digest")
     nameless = docs.where(F.col(id_column).isNull()).select(id_column, F.col(id_column).alias("group_id"))
     return found.select(F.col("id").alias(id_column), "group_id").unionByName(nameless)
 
