@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from reelmetrics.llm import licenses, queries
+from reelmetrics.llm import licenses, queries, toxicity
 from reelmetrics.llm.chat import chat_digest, format_chats
 from reelmetrics.llm.decontamination import find_contaminated
 from reelmetrics.llm.licenses import PHRASES, LicenseAutomaton, scan_licenses, standard_notices
@@ -281,6 +281,37 @@ def test_toxic_texts_of_unknown_category_are_no_counterexamples(spark):
     assert min(scores[k] for k in range(2, 400, 8)) > 5 * max(scores[k] for k in range(1, 400, 2))
 
 
+def test_chain_is_fitted_to_the_best_weights():
+    rng = np.random.default_rng(4)
+    has, earlier = rng.random((300, 12)) < 0.3, rng.random((300, 2))
+    labels = (has[:, 0] | (earlier[:, 1] > 0.8)).astype(float)
+    row, word = np.nonzero(has)
+    weights = toxicity._fit(toxicity._Examples(row, word, 12, earlier), labels)
+    x = np.column_stack([has, earlier, np.ones(300)])
+    slope = x.T @ (labels - 1 / (1 + np.exp(-x @ weights))) - np.array([0.3] * 14 + [1e-6]) * weights
+    assert np.abs(slope).max() < 1e-4
+
+
+def test_toxicity_takes_odd_rows_and_empty_tables(spark):
+    """Made-up labels; the empty table and one without toxic rows give models that know only the base rate."""
+    for table in (docs(spark, ODD), docs(spark, [])):
+        labelled = table.selectExpr("*", "0 as toxic")
+        scores = score_toxicity(table, train_toxicity_chain(labelled)).collect()
+        assert len(scores) == table.count() and not any(r["toxic"] > 0.5 for r in scores)
+
+
+def test_cutoffs_reject_few_good_documents(spark):
+    """Made-up texts: in "aa" good ones have few symbols, in "bb" a tenth have many, and "cc" has too few labels."""
+    plain, marked = " ".join(words(3, 30)), " ".join(w + " ##" for w in words(4, 30))
+    rows = [(k, marked if lang == "bb" and k % 10 == 0 else plain, lang) for lang, start, n in (("aa", 0, 3000), ("bb", 3000, 3000), ("cc", 6000, 50))
+            for k in range(start, start + n)]
+    labels = spark.createDataFrame([(k, 1) for k, *_ in rows], "doc_id long, quality int")
+    fresh = [(9000 + k, marked, lang) for k, lang in enumerate(("aa", "bb", "cc"))]
+    judged = apply_quality_rules(spark.createDataFrame(rows + fresh, "doc_id long, text string, lang string"), labels).where("doc_id >= 9000")
+    assert {r["doc_id"]: (r["broken_rules"], r["kept"]) for r in judged.collect()} == {
+        9000: (["symbol_share"], False), 9001: ([], True), 9002: ([], True)}
+
+
 def test_classifiers_hold_out(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = {r["doc_id"]: r for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
