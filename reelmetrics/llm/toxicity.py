@@ -164,7 +164,8 @@ def score_toxicity(docs: DataFrame, chain: list[ChainLink], id_column: str = "do
                    threshold: float = 0.5) -> DataFrame:
     """Id, the probability of each category and of ``toxic``, and ``is_toxic``, for each document.
 
-    Null and empty texts get the models' base rates, and a model without examples gives 0.5, which isn't toxic. Repeated rows come back repeated; other columns are not read.
+    Null and empty texts get the models' base rates, and a model without examples gives 0.5, which isn't toxic. Repeated
+    rows come back repeated; other columns are not read.
     """
     def score(rows):
         hashes = WordHashes()

@@ -9,13 +9,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmetrics.llm.rows import map_columns
+from reelmetrics.llm.rows import broadcast_if_small, map_columns
 
 _TOKEN = re.compile(r"[a-z0-9]+")
 
@@ -38,6 +39,21 @@ def site_rule(verdict: str, site: str) -> UrlRule:
     return UrlRule(site, verdict, r"(?:[^/]*\.)?" + re.escape(host + slash + path), (*_TOKEN.findall(host.lower()), *inner))
 
 
+def read_site_rules(table: DataFrame) -> tuple[UrlRule, ...]:
+    """Rules from a filter list with the columns ``site`` (such as ``example.org/es/``) and ``verdict`` (allow or block).
+
+    The list must fit into the driver's memory. Repeated rows count once, and rows without a site not at all; another
+    verdict is an error. Hosts may be in any case.
+    """
+    rules = []
+    for site, verdict in table.select("site", "verdict").where("site <> ''").distinct().orderBy("site", "verdict").toLocalIterator():
+        if verdict not in ("allow", "block"):
+            raise ValueError(f"the rule for {site} has the verdict {verdict}, which is neither allow nor block")
+        host, slash, path = site.partition("/")
+        rules.append(site_rule(verdict, host.lower() + slash + path))
+    return tuple(rules)
+
+
 SITE_RULES = (
     site_rule("allow", "org/"),
     site_rule("block", "example.org/es/"),
@@ -76,24 +92,30 @@ def split_url(url: str | None) -> tuple[str, str]:
 def token_counts(pages: DataFrame, url_column: str, tokens: list[str]) -> dict[str, int]:
     """How many URLs have each of ``tokens``; at most one number for each token of a rule reaches the driver."""
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(url_column)), F.lit("([a-z0-9]+)"), F.lit(1))))
-    found = pages.select(words.alias("token")).where(F.col("token").isin(tokens)).groupBy("token").count()
-    return {row["token"]: row["count"] for row in found.collect()}
+    asked = pages.sparkSession.createDataFrame([(t,) for t in tokens], "token string")
+    found = pages.select(words.alias("token")).join(broadcast_if_small(asked), "token").groupBy("token").count()
+    return {row["token"]: row["count"] for row in found.toLocalIterator()}
 
 
-def rule_index(rules: tuple[UrlRule, ...], counts: dict[str, int]) -> dict[str, list[tuple[UrlRule, re.Pattern]]]:
+def rule_index(rules: tuple[UrlRule, ...], counts: dict[str, int]) -> dict[str, list[UrlRule]]:
     """The rules by the rarest of their tokens; those without any are under the empty word, which each URL asks for."""
     index = defaultdict(list)
     for rule in rules:
-        rarest = min(rule.tokens, key=lambda token: (counts.get(token, 0), token), default="")
-        index[rarest].append((rule, re.compile(rule.pattern)))
+        index[min(rule.tokens, key=lambda token: (counts.get(token, 0), token), default="")].append(rule)
     return dict(index)
 
 
+@lru_cache(maxsize=50_000)
+def _compiled(pattern: str) -> re.Pattern:
+    """Long lists have more rules than a task ever needs, so each is compiled when a URL first fetches it."""
+    return re.compile(pattern)
+
+
 def judge_urls(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
                rules: tuple[UrlRule, ...] = SITE_RULES, fallback: tuple[UrlRule, ...] = SPAM_RULES) -> DataFrame:
     """Host, path, deciding rule and verdict of each page's URL.
 
-    Of several fitting ``rules`` the one with the longest name decides. Where none fits, ``rule`` is null, and the
+    Of several fitting ``rules`` the one with the longest name decides, and of equal names the one that blocks. Where none fits, ``rule`` is null, and the
     verdict is that of a fitting rule of ``fallback``, or else ``allow``. A null URL or one without ``://`` has an empty
     host and path, which no rule fits. Repeated rows come back repeated; other columns are not read.
     """
@@ -101,8 +123,8 @@ def judge_urls(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     first, second = rule_index(rules, counts), rule_index(fallback, counts)
 
     def decide(index, tokens, subject):
-        fits = [rule for token in tokens for rule, pattern in index.get(token, ()) if pattern.match(subject)]
-        return max(fits, key=lambda rule: (len(rule.name), rule.name), default=None)
+        fits = [rule for token in tokens for rule in index.get(token, ()) if _compiled(rule.pattern).match(subject)]
+        return max(fits, key=lambda rule: (len(rule.name), rule.name, rule.verdict), default=None)
 
     def judge(rows):
         for key, url in rows:

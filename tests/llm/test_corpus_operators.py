@@ -20,7 +20,7 @@ from reelmetrics.llm.near_duplicates import bag_min_hashes, drop_near_duplicates
 from reelmetrics.llm.pii import find_patterns, find_personal_data, redact_documents, train_field
 from reelmetrics.llm.quality_rules import apply_quality_rules, binomial_tail, keep_good
 from reelmetrics.llm.toxicity import score_toxicity, train_toxicity_chain
-from reelmetrics.llm.urls import SPAM_RULES, judge_urls
+from reelmetrics.llm.urls import SPAM_RULES, judge_urls, read_site_rules
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, stratum int"
 
@@ -272,6 +272,30 @@ def test_url_index_gives_the_verdicts_of_all_rules(spark):
     assert urls.index("http://spamfarm.com/a") in blocked and urls.index("http://www.paydayloans.com/a") in blocked
 
 
+def test_rules_from_a_long_list(spark):
+    """A made-up filter list; each URL is also judged by reading the whole list."""
+    rng = random.Random(8)
+    sites = {f"{name}{k}.{end}/{path}": rng.choice(["allow", "block"]) for k in range(4000)
+             for name, end, path in [(rng.choice(["shop", "news"]), rng.choice(["com", "net"]), rng.choice(["", "a/", "a/b"]))]}
+    table = [*sites.items(), *list(sites.items())[:5], (None, "block"), ("", "allow"), ("BOTH.org/", "allow"), ("both.org/", "block")]
+    rules = read_site_rules(spark.createDataFrame(table, "site string, verdict string"))
+    sites["both.org/"] = "block"
+    urls = [f"http://{sub}{site.partition('/')[0]}/{path}" for site in rng.sample(sorted(sites), 60) + ["both.org/"] for sub in ("", "www.", "x")
+            for path in ("", "a/c", "a/bc")]
+
+    def plain(url):
+        host, _, path = url[7:].partition("/")
+        parts = host.split(".")
+        fits = [s for k in range(len(parts)) for end in range(len(path) + 1) if (s := ".".join(parts[k:]) + "/" + path[:end]) in sites]
+        best = max(fits, key=len, default=None)
+        return best, sites.get(best, "allow")
+
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=rules, fallback=()).collect()
+    assert {r["page_id"]: (r["rule"], r["verdict"]) for r in found} == {k: plain(url) for k, url in enumerate(urls)}
+    with pytest.raises(ValueError, match="maybe"):
+        read_site_rules(spark.createDataFrame([("a.org/", "maybe")], "site string, verdict string"))
+
+
 def test_toxic_texts_of_unknown_category_are_no_counterexamples(spark):
     """Made-up texts; all toxic ones say "grumf", but few have a word that tells the category."""
     rows = [(k, f"grumf {'idiot' if k % 8 == 0 else 'person'} {' '.join(words(k, 9))}" if k % 2 == 0 else " ".join(words(k, 9)), int(k % 2 == 0))
