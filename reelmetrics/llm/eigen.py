@@ -59,13 +59,16 @@ def _cut(inertia: Inertia, low: float, high: float, n_low: int, wanted: int, fin
     return low, n_low
 
 
-def _in_interval(matrix: np.ndarray, low: float, high: float, expected: int, scale: float) -> np.ndarray:
-    """Eigenvectors for the ``expected`` eigenvalues between ``low`` and ``high``."""
+def _in_interval(matrix: np.ndarray, low: float, high: float, expected: int, near: int, scale: float) -> np.ndarray:
+    """Eigenvectors for the ``expected`` eigenvalues between ``low`` and ``high``.
+
+    ``near`` eigenvalues lie there or so close that the filter hardly weakens them: the block has room for all of these.
+    """
     size = len(matrix)
     x, weights = np.polynomial.legendre.leggauss(_NODES)
     turns = np.exp(1j * np.pi / 2 * (1 - x))
     centre, radius = (low + high) / 2, (high - low) / 2
-    width = min(size, 2 * expected + 4)
+    width = min(size, max(2 * expected, near) + 4)
     block = np.random.default_rng(7).standard_normal((size, width))
     for _ in range(_ROUNDS):
         filtered = np.zeros_like(block)
@@ -106,7 +109,9 @@ def leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
         if n > done + _MOST_IN_INTERVAL:
             low, n = _cut(inertia, low, high, n, done + _MOST_IN_INTERVAL, finest)
         if n > done:
-            parts.append(_in_interval(matrix, low, high, n - done, scale))
+            beside = (high - low) / 2
+            near = inertia.above(low - beside) - inertia.above(high + beside)
+            parts.append(_in_interval(matrix, low, high, n - done, near, scale))
         high, done = low, n
     basis = np.linalg.qr(np.hstack(parts))[0]
     values, small = np.linalg.eigh(basis.T @ matrix @ basis)

@@ -30,6 +30,18 @@ def test_eigenpairs_have_no_residual_and_none_is_missed(values):
         assert Inertia(matrix).above(place) == (values > place).sum()
 
 
+@pytest.mark.parametrize("spread", [1e-2, 1e-3, 1e-5, 1e-8])
+def test_eigenpairs_are_found_among_many_that_lie_close_together(spread):
+    rng = np.random.default_rng(4)
+    values = np.r_[1.7, 1.6, 1 + spread * rng.uniform(-1, 1, 62)]
+    turn = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    matrix = turn @ np.diag(values) @ turn.T
+    matrix = (matrix + matrix.T) / 2
+    found, directions = leading_eigenpairs(matrix, 32)
+    assert np.allclose(found, np.sort(values)[::-1][:32], rtol=0, atol=1e-13)
+    assert np.abs(matrix @ directions - directions * found).max() < 1e-12
+
+
 def test_whitening_equals_a_plain_calculation(spark):
     rng = np.random.default_rng(5)
     x = np.round(rng.standard_normal((300, 6)) * [90, 70, 50, 30, 20, 0] + 1_000_000).astype(int)
