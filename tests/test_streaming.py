@@ -9,7 +9,7 @@ from reelmetrics.operators.warehouse import DIMENSIONS, FACTS, PARTITIONING, TAB
 from reelmetrics.sources.feeds import MESSAGE_SCHEMA
 from reelmetrics.sources.store import TableStore
 from reelmetrics.streaming.decode import decode_messages
-from reelmetrics.streaming.loader import StreamLoader, message_stream, run_stream, stream_metrics
+from reelmetrics.streaming.loader import StreamLoader, exported_messages, message_stream, run_stream, stream_metrics
 
 T0 = dt.datetime(2026, 3, 20)
 
@@ -81,3 +81,19 @@ def test_stream_replay_and_restart_give_same_tables(spark):
         shutil.copy(f, f"{flat}/m{i}.parquet")
     run_stream(spark, message_stream(spark, flat, max_files_per_trigger=1), StreamLoader(split), checkpoint)
     assert _final(split) == expected
+
+
+def test_exported_messages_are_read_from_one_file_and_from_a_folder_of_files(spark, tmp_path):
+    rows = spark.createDataFrame(_messages(), MESSAGE_SCHEMA)
+    rows.repartition(3).write.parquet(str(tmp_path / "folder" / "feed_messages.parquet"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "written"))
+    (tmp_path / "file").mkdir()
+    next((tmp_path / "written").glob("part-*.parquet")).rename(tmp_path / "file" / "feed_messages.parquet")
+    for form in ("file", "folder"):
+        rows.write.parquet(str(tmp_path / form / "topic_archive.parquet"))  # another table, which isn't part of the stream
+        seen = []
+        query = (exported_messages(spark, str(tmp_path / form)).writeStream.trigger(availableNow=True)
+                 .option("checkpointLocation", str(tmp_path / f"{form}_checkpoint"))
+                 .foreachBatch(lambda batch, _: seen.extend(r["msg_offset"] for r in batch.collect())).start())
+        query.awaitTermination()
+        assert sorted(seen) == list(range(1, 10))
