@@ -86,3 +86,17 @@ def test_subscription_vocabularies(spark):
     assert [(rows[s].plan, rows[s].status) for s in ["S1", "S2", "S3"]] == [
         ("Premium", "active"), ("Premium", "unknown"), ("Trial", "unknown")]
     assert rows["S2"].start_date is None
+
+
+def _join_columns(plan) -> set[str]:
+    """Names of all columns that come out of a join of a query plan."""
+    children = plan.children()
+    names = {plan.output().apply(i).name() for i in range(plan.output().size())} if plan.nodeName() == "Join" else set()
+    return names.union(*(_join_columns(children.apply(i)) for i in range(children.size())))
+
+
+def test_joins_carry_no_text_that_the_report_only_counts(spark):
+    ann = cleaning.annotate_all(_feeds(spark))
+    for feed, text in (("views_raw", {"event_id", "event_type", "timestamp"}), ("ads_raw", {"ad_event_id", "campaign_id", "timestamp"})):
+        plan = ann.tables[feed].select("reason")._jdf.queryExecution().optimizedPlan()
+        assert not _join_columns(plan) & text
