@@ -97,3 +97,10 @@ def test_exported_messages_are_read_from_one_file_and_from_a_folder_of_files(spa
                  .foreachBatch(lambda batch, _: seen.extend(r["msg_offset"] for r in batch.collect())).start())
         query.awaitTermination()
         assert sorted(seen) == list(range(1, 10))
+
+
+def test_stream_without_messages_has_empty_metrics(spark, tmp_path):
+    store = _store(spark)
+    (tmp_path / "messages").mkdir()
+    run_stream(spark, message_stream(spark, str(tmp_path / "messages")), StreamLoader(store), str(tmp_path / "checkpoint"))
+    assert stream_metrics(store).collect() == []
