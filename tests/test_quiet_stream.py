@@ -22,3 +22,8 @@ def export(spark, tmp_path_factory):
 def test_loader_reports_that_nothing_was_added(spark, export):
     added = {r["table_name"]: r["rows_added"] for r in queries.stream_loader(spark, export).collect()}
     assert added == {"fact_view": 0, "fact_ad": 0, "dim_date": 0, "dead_letters": 0}
+
+
+def test_quality_summary_counts_no_dead_letters(spark, export):
+    verdict = queries.quality_summary(spark, export).first()
+    assert verdict["pass_count"] + verdict["warn_count"] + verdict["fail_count"] == 11
