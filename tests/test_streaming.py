@@ -104,3 +104,15 @@ def test_stream_without_messages_has_empty_metrics(spark, tmp_path):
     (tmp_path / "messages").mkdir()
     run_stream(spark, message_stream(spark, str(tmp_path / "messages")), StreamLoader(store), str(tmp_path / "checkpoint"))
     assert stream_metrics(store).collect() == []
+
+
+def test_dead_letters_follow_after_a_time_without_messages(spark):
+    messages = spark.createDataFrame(_messages(), MESSAGE_SCHEMA)
+    quiet, busy = _store(spark), _store(spark)
+    StreamLoader(quiet).keep_logs()
+    assert quiet.read("dead_letters").count() == 0
+    for store in (quiet, busy):
+        StreamLoader(store).process(messages, 0)
+    assert _final(quiet) == _final(busy)
+    for log in ("dead_letters", "stream_outcomes"):
+        assert sorted(quiet.read(log).dtypes) == sorted(busy.read(log).dtypes)
