@@ -1,8 +1,9 @@
 """What later steps read from stored tables, and when such tables are broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from reelmetrics.plans import queries
+from reelmetrics.plans import context, queries
 from reelmetrics.session import ensure_utc, stored
 
 
@@ -11,6 +12,14 @@ def test_the_scorecard_reads_stored_rows_instead_of_cleaning_again(spark, data_r
     assert files and not [f for f in files if "_raw.parquet" in f]
 
 
+@pytest.mark.parametrize("name", ["alert_engine"])
+def test_alerts_store_only_the_event_columns_that_they_read(spark, data_root, monkeypatch, name):
+    kept = []
+    monkeypatch.setattr(context, "stored", lambda df: kept.append(df.columns) or stored(df))
+    getattr(queries, name)(spark, f"{data_root}/sf0.001")
+    assert sorted(columns for columns in kept if "date_key" in columns) == sorted(queries.ALERT_COLUMNS.values())
+
+
 def test_a_small_file_of_many_rows_is_not_broadcast(spark):
     ensure_utc(spark)
     ids = spark.range(1_000_000).select(F.concat(F.lit("user-number-"), F.col("id").cast("string")).alias("user_id"))
