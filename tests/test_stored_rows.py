@@ -12,7 +12,7 @@ def test_the_scorecard_reads_stored_rows_instead_of_cleaning_again(spark, data_r
     assert files and not [f for f in files if "_raw.parquet" in f]
 
 
-@pytest.mark.parametrize("name", ["alert_engine", "notification_outbox", "record_deliveries", "acknowledge_alerts"])
+@pytest.mark.parametrize("name", ["alert_engine", "notification_outbox", "record_deliveries", "acknowledge_alerts", "list_alerts"])
 def test_alerts_store_only_the_event_columns_that_they_read(spark, data_root, monkeypatch, name):
     kept = []
     monkeypatch.setattr(context, "stored", lambda df: kept.append(df.columns) or stored(df))
